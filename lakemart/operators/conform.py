@@ -61,3 +61,14 @@ def add_lineage(df: DataFrame, source: str, ingest_ts: datetime | None = None) -
         "ingest_ts": F.lit(ts).cast("timestamp"),
         "source": F.lit(source).cast("string"),
     })
+
+
+def with_coerced(df: DataFrame, column: str, dtype: T.DataType | str, out: str, *,
+                 numeric_fill: bool = True, null_text: str | None = None,
+                 date_formats: Sequence[str] = ()) -> DataFrame:
+    """Append ``out``: ``column`` coerced to ``dtype`` by the curation rule for that type."""
+    target = T._parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
+    source_type = df.schema[column].dataType
+    return df.withColumn(out, coerce(F.col(f"`{column}`"), target, numeric_fill=numeric_fill,
+                                     null_text=null_text, date_formats=date_formats,
+                                     source_type=source_type))

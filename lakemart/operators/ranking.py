@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.sources.workspace import ensure_checkpoint_dir
+from lakemart.sources.workspace import cut_lineage
 
 # Distinct values ranked in a single task when there are at most this many.
 SINGLE_TASK_VALUES = 2_000_000
@@ -55,9 +55,8 @@ def rank_descending(df: DataFrame, value: str, rank_col: str = "rank",
     Equal values share a rank and the next rank skips (1, 1, 3). NULL ranks last.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_buckets = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    counts = cut_lineage(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     ranked = _greater_count(counts, value, n_buckets).select(
         F.col(value).alias("_value"), (F.col("_greater") + 1).cast("bigint").alias(rank_col))
     return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner").drop("_value"))

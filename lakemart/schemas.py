@@ -25,8 +25,23 @@ ZONE_NAMES = {
 SOURCE_TABLES = tuple(ZONE_NAMES)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "STRING": T.StringType(),
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from ``"name TYPE, name TYPE"`` using the simple types above."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Curated (registry) schemas, in source column order.

@@ -44,11 +44,11 @@ def register_table(spark: SparkSession, database: str, table: str, path: str,
     table is never registered twice.
     """
     name = qualified(database, table)
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet "
                   f"LOCATION {_quote_text(path)}")
     else:
-        existing = {c.name for c in spark.catalog.listColumns(table, database)}
+        existing = {c.name for c in spark.catalog.listColumns(f"{database}.{table}")}
         added = T.StructType([f for f in schema.fields if f.name not in existing])
         if added.fields:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_ddl(added)})")
@@ -63,8 +63,8 @@ def declare_external(spark: SparkSession, database: str, table: str, columns: T.
     Declaring again is harmless; a changed column list replaces the entry.
     """
     name = qualified(database, table)
-    if spark.catalog.tableExists(table, database):
-        current = [(c.name, c.dataType) for c in spark.catalog.listColumns(table, database)]
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        current = [(c.name, c.dataType) for c in spark.catalog.listColumns(f"{database}.{table}")]
         wanted = [(f.name, f.dataType.simpleString()) for f in columns.fields]
         if current != wanted:
             spark.sql(f"DROP TABLE {name}")
@@ -78,7 +78,7 @@ def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> Da
     """One row per table and column: table_name, column_name, data_type, position (from 1)."""
     rows = []
     for table in tables:
-        for i, c in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for i, c in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1):
             rows.append((table, c.name, c.dataType, i))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, position int")
