@@ -73,7 +73,8 @@ def global_positions(df: DataFrame, primary: str, *, descending: bool, tiebreak:
     out = (tagged.join(F.broadcast(offsets), "_b")
            .withColumn(position, (F.col("_off_n") + F.row_number().over(within)).cast("bigint")))
     if value:
-        out = out.withColumn(running, F.col("_off_s") + F.sum(val).over(within.rowsBetween(*upto)))
+        out = out.withColumn(running, F.col("_off_s") + F.coalesce(
+            F.sum(val).over(within.rowsBetween(*upto)), F.lit(0)))
     return out.drop("_b", "_off_n", "_off_s")
 
 
