@@ -20,10 +20,16 @@ from lakemart.sources.tables import join_path
 
 
 def commit_version(spark: SparkSession, df: DataFrame, root: str, database: str, table: str,
-                   database_location: str | None = None) -> str:
-    """Write ``df`` as a new version under ``root`` and point ``database.table`` at it."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = join_path(root, f"v-{stamp}-{uuid.uuid4().hex[:6]}")
+                   database_location: str | None = None, version: str | None = None) -> str:
+    """Write ``df`` as a new version under ``root`` and point ``database.table`` at it.
+
+    A caller that may repeat a commit (a replayed stream batch) names the
+    version itself; writing the same version again replaces it.
+    """
+    if version is None:
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{stamp}-{uuid.uuid4().hex[:6]}"
+    path = join_path(root, f"v-{version}")
     write_parquet(df, path)
     ensure_database(spark, database, database_location)
     register_table(spark, database, table, path, df.schema)
