@@ -27,12 +27,6 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return child.where(ref.isNotNull()).join(keys, ref == F.col("_parent_key"), "left_anti")
 
 
-def reference_counts(child: DataFrame, column: str) -> DataFrame:
-    """One row: all child rows and those whose reference is NULL."""
-    return child.agg(F.count(F.lit(1)).alias("child_rows"),
-                     F.count(F.when(F.col(f"`{column}`").isNull(), 1)).alias("null_rows"))
-
-
 def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How far ``df`` breaks a primary key, as one row.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart import schemas
@@ -20,7 +20,6 @@ from lakemart.operators.quality import (
     header_mismatch,
     key_profile,
     orphan_rows,
-    reference_counts,
 )
 from lakemart.plans.pipeline import Lake, extract, source_reader
 from lakemart.sources.curated import read_parquet, write_parquet
@@ -52,23 +51,25 @@ def referential_integrity_report(spark: SparkSession, table: Callable[[str], Dat
                                  references=schemas.REFERENCES) -> DataFrame:
     """Per declared reference: child rows, NULL references and orphans; orphans are quarantined.
 
-    Orphan rows are written unchanged to ``<quarantine_dir>/<relation>``; their
-    count is read from the written files' footers, so the anti-join runs once.
+    Orphan rows are written unchanged to ``<quarantine_dir>/<relation>``. The
+    child's row and NULL counts are observed while that write scans it, and the
+    orphan count is read from the written files' footers, so each child table is
+    scanned once.
     """
-    parts = []
+    rows = []
     for child, column, parent, parent_column in references:
         name = relation_name(child, column, parent, parent_column)
-        child_df = table(child)
+        seen = Observation(f"refs_{len(rows)}")
+        child_df = table(child).observe(
+            seen, F.count(F.lit(1)).alias("child_rows"),
+            F.count(F.when(F.col(f"`{column}`").isNull(), 1)).alias("null_rows"))
         folder = join_path(quarantine_dir, name)
         write_parquet(orphan_rows(child_df, column, table(parent), parent_column), folder)
-        orphans = read_parquet(spark, folder).count()
-        parts.append(reference_counts(child_df, column).select(
-            F.lit(name).alias("relation"), F.col("child_rows").cast("bigint"),
-            F.col("null_rows").cast("bigint"), F.lit(orphans).cast("bigint").alias("orphan_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = seen.get
+        rows.append((name, int(counts["child_rows"]), int(counts["null_rows"]),
+                     read_parquet(spark, folder).count()))
+    return spark.createDataFrame(
+        rows, "relation string, child_rows bigint, null_rows bigint, orphan_rows bigint")
 
 
 def duplicate_key_report(table: Callable[[str], DataFrame],

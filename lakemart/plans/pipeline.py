@@ -26,7 +26,13 @@ from pyspark.sql import types as T
 from lakemart import schemas
 from lakemart.operators.conform import add_lineage, enforce_schema, run_timestamp
 from lakemart.plans import marts as mart_plans
-from lakemart.sources.catalog import declare_external, ensure_database, qualified, register_table
+from lakemart.sources.catalog import (
+    declare_external,
+    describe_tables,
+    ensure_database,
+    qualified,
+    register_table,
+)
 from lakemart.sources.curated import read_parquet, write_mart, write_parquet
 from lakemart.sources.landing import read_landing, write_landing
 from lakemart.sources.tables import join_path, read_source
@@ -359,8 +365,6 @@ def run_landing_csv_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_catalog_register(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate the eight tables and list the registered columns of each."""
-    from lakemart.sources.catalog import describe_tables
-
     lake = Lake(new_run_dir(spark, "catalog"))
     extract(spark, lake, source_reader(spark, source_dir))
     curate(spark, lake)
@@ -370,8 +374,6 @@ def run_catalog_register(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the marts and list each declared table's columns with its row count via SQL."""
-    from lakemart.sources.catalog import describe_tables
-
     lake = Lake(new_run_dir(spark, "external"))
     extract(spark, lake, source_reader(spark, source_dir))
     curate(spark, lake)
