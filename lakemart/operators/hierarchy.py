@@ -100,7 +100,7 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, weights: DataFrame,
     chains = resolve_chains(nodes, node, parent)
     cycles = _cycle_ids(chains, links)
     vals = weights.select(F.col(node).alias("node"), F.col(value).alias("_v"))
-    # Contract: cycle members map to their cycle id, which becomes a root.
+    # Cycle members map to their cycle id, which becomes a root.
     mapped = (links.join(cycles, "node", "left")
               .join(cycles.select(F.col("node").alias("parent"), F.col("cycle_id").alias("_pc")),
                     "parent", "left")

@@ -11,7 +11,8 @@ in a single task. These operators split the ordering instead:
   coarse key that follows the order (a month for a date order), so one hot
   group is spread over many tasks.
 * :func:`grouped_median` finds exact medians by counting each distinct value
-  once and walking cumulative counts, never collecting a group's values.
+  once and walking cumulative counts, never collecting a group's values; a
+  large group is split into value ranges like a running total is.
 """
 
 from __future__ import annotations
@@ -102,25 +103,35 @@ def running_total(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
 
 
 def grouped_median(df: DataFrame, group_by: Sequence[str], value: str, out: str = "median",
-                   count_out: str | None = None) -> DataFrame:
+                   count_out: str | None = None, ranges: int = 32) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
     NULL values are ignored. Returns one row per group with ``out`` (and the
     group's count as ``count_out`` when given).
+
+    Each distinct value is counted once, and cumulative counts are walked in
+    value order. So that one group holding a large share of the rows is not
+    ordered in a single task, each group's values are first cut into
+    ``ranges`` value ranges at approximate quantiles (a small sketch per
+    group); ranges are ordered in separate tasks and offset by the counts of
+    the ranges before them.
     """
     keys = list(group_by)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
-    w_all = Window.partitionBy(*keys)
-    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (counts.withColumn("_cum", F.sum("_n").over(w_cum))
-           .withColumn("_total", F.sum("_n").over(w_all)))
+    v = F.col(value)
+    present = df.where(v.isNotNull())
+    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / ranges for i in range(1, ranges)]
+    edges = present.groupBy(*keys).agg(F.percentile_approx(value, probs, 1000).alias("_edges"),
+                                       F.count(F.lit(1)).alias("_total"))
+    tagged = counts.join(edges, keys).withColumn(
+        "_range", F.aggregate("_edges", F.lit(0), lambda acc, x: acc + F.when(x < v, 1).otherwise(0)))
+    cum = running_total(tagged, keys, [value], "_n", "_cum", coarse=F.col("_range"))
     lo_idx = F.floor((F.col("_total") + 1) / 2)
     hi_idx = F.floor(F.col("_total") / 2) + 1
     start = F.col("_cum") - F.col("_n") + 1
     agg = cum.groupBy(*keys).agg(
-        F.min(F.when((start <= lo_idx) & (F.col("_cum") >= lo_idx), F.col(value))).alias("_lo"),
-        F.min(F.when((start <= hi_idx) & (F.col("_cum") >= hi_idx), F.col(value))).alias("_hi"),
+        F.min(F.when((start <= lo_idx) & (F.col("_cum") >= lo_idx), v)).alias("_lo"),
+        F.min(F.when((start <= hi_idx) & (F.col("_cum") >= hi_idx), v)).alias("_hi"),
         F.first("_total").alias("_total"))
     result = agg.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out),
                         F.col("_total").alias(count_out or "_total"))

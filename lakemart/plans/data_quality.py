@@ -134,7 +134,7 @@ def run_coercion_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return coercion_audit(lambda t: read_landing(spark, lake.landing_path(t)))
 
 
-# Reference SQL (DuckDB dialect) --------------------------------------------------------------
+# Expected-result SQL (DuckDB dialect) --------------------------------------------------------------
 
 LANDING_SCHEMA_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{schemas.zone_name(t)}' AS table_name, CAST([] AS VARCHAR[]) AS missing_columns, "

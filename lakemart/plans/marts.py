@@ -123,7 +123,7 @@ def run_product_top_k(spark: SparkSession, source_dir: str, k: int = 10) -> Data
                          read_source(spark, source_dir, "products"), k)
 
 
-# Reference SQL (DuckDB dialect) stating what each mart returns over the source tables.
+# Expected-result SQL (DuckDB dialect) stating what each mart returns over the source tables.
 
 SALES_BY_COUNTRY_SQL = """
 SELECT c.country, CAST(SUM(p.amount) AS DOUBLE) AS total_sales

@@ -404,7 +404,7 @@ def run_add_lineage(spark: SparkSession, source_dir: str, source: str = DEFAULT_
     return add_lineage(read_source(spark, source_dir, "order_headers"), source, ingest_ts)
 
 
-# Reference SQL (DuckDB dialect) over the source tables ------------------------------------
+# Expected-result SQL (DuckDB dialect) over the source tables ------------------------------------
 
 _TABLE_ROWS = " UNION ALL ".join(
     f"SELECT '{schemas.zone_name(t)}' AS table_name, CAST(COUNT(*) AS BIGINT) AS n FROM {t}"

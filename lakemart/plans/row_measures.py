@@ -57,7 +57,7 @@ def run_coerce_string(spark: SparkSession, source_dir: str) -> DataFrame:
                          coerce_string("comments", "None").alias("value_none"))
 
 
-# Reference SQL (DuckDB dialect) over the source tables.
+# Expected-result SQL (DuckDB dialect) over the source tables.
 
 MONTH_BUCKET_SQL = """
 SELECT orderNumber, orderDate, strftime(orderDate, '%Y-%m') AS order_month FROM order_headers
