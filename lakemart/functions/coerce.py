@@ -53,9 +53,12 @@ def coerce_integer(c: Column | str, fill: int | None = 0, dtype: T.DataType | st
         value = col.cast(target)
     else:
         text = col.cast("string")
+        # Plain integer text (the common case) parses directly; only text that
+        # fails that is checked against the number pattern and parsed as a
+        # decimal, so most values never reach the regular expression.
         number = F.when(text.rlike(NUMBER_TEXT), text)
         value = F.coalesce(
-            number.try_cast(target),
+            text.try_cast(target),
             number.try_cast(_WIDE_DECIMAL).cast(target),
             number.try_cast("double").cast(target),
         )

@@ -53,3 +53,12 @@ def test_rank_spread_over_value_ranges_matches_single_task(spark, monkeypatch):
     # 5000 rows over 977 values: the top value 976 occurs 5 times, so rank 1 then rank 6.
     ranks = sorted({r for _, r in single})
     assert ranks[:2] == [1, 6]
+
+
+def test_rank_with_nulls_ranks_them_last(spark, monkeypatch):
+    from lakemart.operators import ranking
+
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 7), (4, 5), (5, None)], "k int, v int")
+    monkeypatch.setattr(ranking, "SINGLE_TASK_VALUES", 1)
+    got = {r.k: r.rank for r in ranking.rank_descending(df, "v", buckets=3).collect()}
+    assert got == {3: 1, 1: 2, 4: 2, 2: 4, 5: 4}
