@@ -103,7 +103,9 @@ def extract(spark: SparkSession, lake: Lake, read_table: Callable[[str], DataFra
             df = read_table(table)
             observed = Observation(f"landed_{name}")
             write_landing(df.observe(observed, F.count(F.lit(1)).alias("rows")),
-                          lake.landing_path(table))
+                          lake.landing_path(table),
+                          records_per_file=schemas.LANDING_RECORDS_PER_FILE.get(
+                              table, schemas.DEFAULT_RECORDS_PER_FILE))
             report.append((name, int(observed.get["rows"]), "ok"))
         except Exception as exc:  # each table is independent; report and go on
             failures[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"

@@ -130,6 +130,16 @@ MART_MEASURES = {
 
 MARTS = tuple(MART_COLUMNS)
 
+# Records per landed CSV file. A multi-line CSV file is read by one task, so
+# tables with long text (descriptions, comments) get fewer records per file.
+LANDING_RECORDS_PER_FILE = {
+    "productlines": 1_000,
+    "products": 20_000,
+    "order_headers": 100_000,
+    "customers": 200_000,
+}
+DEFAULT_RECORDS_PER_FILE = 250_000
+
 
 def zone_name(table: str) -> str:
     """Name of a source table in the landing and curated zones and in the catalog."""
