@@ -21,7 +21,6 @@ SINGLE_TASK_VALUES = 2_000_000
 
 def _greater_count(counts: DataFrame, value: str, buckets: int) -> DataFrame:
     """For each distinct value: the number of input rows with a strictly greater value."""
-    spark = counts.sparkSession
     n_values = counts.count()
     if n_values <= SINGLE_TASK_VALUES:
         w = Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition
-# counts at run time and splits skewed join partitions; dates and month
-# buckets are computed in UTC.
+# counts at run time, merges small shuffle partitions towards the advisory
+# size and splits skewed join partitions; dates and month buckets are computed
+# in UTC. On a cluster, set spark.sql.shuffle.partitions to about the total
+# shuffle volume divided by the advisory size (adaptive execution coalesces
+# from there) and name a shared spark.checkpoint.dir.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
