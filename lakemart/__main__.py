@@ -26,13 +26,13 @@ from lakemart.plans import (
     marts,
     models,
     organisation,
-    pipeline,
     row_measures,
+    stages,
 )
 from lakemart.session import build_session
 
 REPORT_MODULES = (marts, row_measures, analytics, data_quality, maintenance, organisation,
-                  baskets, estimates, models, pipeline)
+                  baskets, estimates, models, stages)
 
 
 def reports() -> dict:
@@ -66,17 +66,17 @@ def main(argv: list[str] | None = None) -> int:
         job = reports()[args.name]
         job(spark, args.source).write.mode("overwrite").parquet(args.out)
         return 0
-    lake = pipeline.Lake(args.lake)
+    lake = stages.Lake(args.lake)
     if args.command in ("extract", "refresh") and not args.source:
         parser.error("--source is required")
     if args.command == "refresh":
-        pipeline.refresh(spark, lake, pipeline.source_reader(spark, args.source)).show(truncate=False)
+        stages.refresh(spark, lake, stages.source_reader(spark, args.source)).show(truncate=False)
     elif args.command == "extract":
-        pipeline.extract(spark, lake, pipeline.source_reader(spark, args.source))
+        stages.extract(spark, lake, stages.source_reader(spark, args.source))
     elif args.command == "curate":
-        pipeline.curate(spark, lake, mode="append" if args.append else "overwrite")
+        stages.curate(spark, lake, mode="append" if args.append else "overwrite")
     elif args.command == "publish":
-        pipeline.publish(spark, lake)
+        stages.publish(spark, lake)
     return 0
 
 

@@ -21,7 +21,7 @@ from lakemart.operators.quality import (
     key_profile,
     orphan_rows,
 )
-from lakemart.plans.pipeline import Lake, extract, source_reader
+from lakemart.plans.stages import Lake, extract, source_reader
 from lakemart.sources.curated import read_parquet, write_parquet
 from lakemart.sources.landing import landed_header, read_landing
 from lakemart.sources.tables import join_path

@@ -202,13 +202,13 @@ def late_shipment_model(order_headers: DataFrame, orderdetails: DataFrame, custo
                         seed: int = 5) -> DataFrame:
     """Probability of shipping late, for held-out shipped orders."""
     feats = cut_lineage(late_shipment_features(order_headers, orderdetails, customers))
-    pipeline = Pipeline(stages=[
+    steps = Pipeline(stages=[
         StringIndexer(inputCol="country", outputCol="country_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=LATE_FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=60,
                       stepSize=0.1, seed=seed, maxBins=64),
     ])
-    model = pipeline.fit(feats.where(~_holdout("orderNumber")))
+    model = steps.fit(feats.where(~_holdout("orderNumber")))
     scored = model.transform(feats.where(_holdout("orderNumber")))
     return scored.select("orderNumber", vector_to_array("probability")[1].alias("p_late"))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart import schemas
-from lakemart.plans import marts, pipeline
+from lakemart.plans import marts, stages
 from lakemart.sources.catalog import describe_tables, register_table
 from lakemart.sources.landing import read_landing, write_landing
 from lakemart.sources.workspace import new_run_dir
@@ -44,28 +44,28 @@ def test_documents_text_survives_landing(spark, sf_small):
 
 @pytest.fixture(scope="module")
 def lake(spark, odd_dir):
-    lk = pipeline.Lake(new_run_dir(spark, "lake"))
-    pipeline.extract(spark, lk, pipeline.source_reader(spark, odd_dir))
+    lk = stages.Lake(new_run_dir(spark, "lake"))
+    stages.extract(spark, lk, stages.source_reader(spark, odd_dir))
     return lk
 
 
 def test_curate_rerun_replaces_and_append_keeps(spark, lake, odd_dir):
-    first = dict((t, n) for t, n, _ in pipeline.curate(spark, lake, ["payments", "order_headers"]))
-    pipeline.curate(spark, lake, ["payments", "order_headers"])
-    counts = pipeline.snapshot_counts(spark, lake, ["payments", "order_headers"]).collect()
+    first = dict((t, n) for t, n, _ in stages.curate(spark, lake, ["payments", "order_headers"]))
+    stages.curate(spark, lake, ["payments", "order_headers"])
+    counts = stages.snapshot_counts(spark, lake, ["payments", "order_headers"]).collect()
     raw = {t: spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")).count()
            for t in ("payments", "order_headers")}
     assert first == {"payments": raw["payments"], "orders": raw["order_headers"]}
     assert all(r.runs_seen == 1 for r in counts)
-    pipeline.curate(spark, lake, ["payments"], mode="append",
+    stages.curate(spark, lake, ["payments"], mode="append",
                     ingest_ts=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
-    again = pipeline.snapshot_counts(spark, lake, ["payments"]).first()
+    again = stages.snapshot_counts(spark, lake, ["payments"]).first()
     assert (again.rows_total, again.runs_seen, again.rows_per_run) == (
         2 * raw["payments"], 2, raw["payments"])
 
 
 def test_curated_values_match_source(spark, lake, odd_dir):
-    pipeline.curate(spark, lake, ["customers"])
+    stages.curate(spark, lake, ["customers"])
     cur = spark.table("curated.customers").drop("ingest_ts", "source")
     src = spark.read.parquet(os.path.join(odd_dir, "customers.parquet")).select(
         F.coalesce("customerNumber", F.lit(0)).alias("customerNumber"),
@@ -76,7 +76,7 @@ def test_curated_values_match_source(spark, lake, odd_dir):
 
 
 def test_register_adds_new_columns_at_the_end(spark, lake):
-    pipeline.curate(spark, lake, ["offices"])
+    stages.curate(spark, lake, ["offices"])
     path = lake.curated_path("offices")
     wider = spark.read.parquet(path).withColumn("region_note", F.lit("x"))
     wider.write.mode("overwrite").parquet(path + "_wider")
@@ -87,22 +87,22 @@ def test_register_adds_new_columns_at_the_end(spark, lake):
 
 
 def test_publish_declares_marts_and_refreshes(spark, lake, odd_dir):
-    pipeline.curate(spark, lake)
-    report = dict(pipeline.publish(spark, lake))
+    stages.curate(spark, lake)
+    report = dict(stages.publish(spark, lake))
     direct = marts.run_clv(spark, odd_dir).count()
     assert report["clv"] == direct
     assert spark.table("presentation.order_fulfillment").columns == [
         f.name for f in schemas.MART_COLUMNS["order_fulfillment"].fields]
     assert len(spark.read.parquet(lake.mart_path("order_fulfillment")).columns) == 10
-    again = dict(pipeline.publish(spark, lake))
+    again = dict(stages.publish(spark, lake))
     assert again == report
     assert spark.sql("SELECT COUNT(*) FROM presentation.clv").first()[0] == direct
 
 
 def test_extract_reports_every_failure_after_trying_all(spark, odd_dir):
-    lk = pipeline.Lake(new_run_dir(spark, "failing"))
-    with pytest.raises(pipeline.ExtractError) as err:
-        pipeline.extract(spark, lk, pipeline.source_reader(spark, odd_dir),
+    lk = stages.Lake(new_run_dir(spark, "failing"))
+    with pytest.raises(stages.ExtractError) as err:
+        stages.extract(spark, lk, stages.source_reader(spark, odd_dir),
                          ["offices", "no_such_table", "payments", "also_missing"])
     assert set(err.value.failures) == {"no_such_table", "also_missing"}
     assert [r[2] for r in err.value.report] == ["ok", "failed", "ok", "failed"]
