@@ -12,7 +12,7 @@ in a single task. These operators split the ordering instead:
   group is spread over many tasks.
 * :func:`grouped_median` finds exact medians by counting each distinct value
   once and walking cumulative counts, never collecting a group's values; a
-  large group is split into value ranges like a running total is.
+  large group is split into value ranges, as a running total is split.
 """
 
 from __future__ import annotations
@@ -110,22 +110,35 @@ def grouped_median(df: DataFrame, group_by: Sequence[str], value: str, out: str
     group's count as ``count_out`` when given).
 
     Each distinct value is counted once, and cumulative counts are walked in
-    value order. So that one group holding a large share of the rows is not
-    ordered in a single task, each group's values are first cut into
-    ``ranges`` value ranges at approximate quantiles (a small sketch per
-    group); ranges are ordered in separate tasks and offset by the counts of
-    the ranges before them.
+    value order. When some group has more distinct values than one task
+    should order (checked with one small aggregate), values are cut into
+    ``ranges`` value ranges at approximate quantiles of the whole column; each
+    group's ranges are then ordered in separate tasks and offset by the counts
+    of the ranges before them.
     """
     keys = list(group_by)
     v = F.col(value)
     present = df.where(v.isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / ranges for i in range(1, ranges)]
-    edges = present.groupBy(*keys).agg(F.percentile_approx(value, probs, 1000).alias("_edges"),
-                                       F.count(F.lit(1)).alias("_total"))
-    tagged = counts.join(edges, keys).withColumn(
-        "_range", F.aggregate("_edges", F.lit(0), lambda acc, x: acc + F.when(x < v, 1).otherwise(0)))
-    cum = running_total(tagged, keys, [value], "_n", "_cum", coarse=F.col("_range"))
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"),
+                                       F.count(F.lit(1)).alias("_distinct"))
+    largest = totals.agg(F.max("_distinct")).first()[0] or 0
+    if largest <= SINGLE_TASK_ROWS:
+        # Every group's distinct values fit one task: one ordered window per group.
+        w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        cum = counts.withColumn("_cum", F.sum("_n").over(w)).join(
+            totals.select(*keys, "_total"), keys)
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        edges = sorted(set(counts.select(v.cast("double").alias("_v"))
+                           .approxQuantile("_v", probs, 0.01)))
+        grid = F.array(*[F.lit(e) for e in edges])
+        as_double = v.cast("double")
+        tagged = counts.withColumn(
+            "_range", F.aggregate(grid, F.lit(0), lambda acc, x: acc + F.when(x < as_double, 1)
+                                  .otherwise(0)))
+        cum = running_total(tagged, keys, [value], "_n", "_cum", coarse=F.col("_range")).join(
+            totals.select(*keys, "_total"), keys)
     lo_idx = F.floor((F.col("_total") + 1) / 2)
     hi_idx = F.floor(F.col("_total") / 2) + 1
     start = F.col("_cum") - F.col("_n") + 1

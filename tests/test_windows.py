@@ -53,10 +53,13 @@ def test_grouped_median_even_and_odd_counts(spark):
     assert got == {"a": (3.0, 4), "b": (4.0, 3)}
 
 
-def test_grouped_median_of_a_hot_group_matches_sorting(spark):
+def test_grouped_median_of_a_hot_group_matches_sorting(spark, monkeypatch):
+    monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 100)
     # group "hot" holds most rows; amounts repeat and spread over many ranges
     rows = [("hot", (i * 7919) % 1000 / 4) for i in range(6001)] + [("cold", 1.0), ("cold", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in windows.grouped_median(df, ["g"], "v", ranges=8).collect()}
     values = sorted(v for g, v in rows if g == "hot")
     assert got == {"hot": values[3000], "cold": 1.5}
+    monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 10**9)
+    assert {r.g: r.median for r in windows.grouped_median(df, ["g"], "v").collect()} == got
