@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.sources.workspace import cut_lineage
+
 
 def basket_items(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """Distinct (basket, item) pairs."""
@@ -27,12 +29,15 @@ def frequent_itemsets(lines: DataFrame, basket: str, item: str, min_support: flo
     mined in its own task. Columns: items (sorted), size, baskets, support.
     """
     pairs = basket_items(lines, basket, item)
-    baskets = pairs.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    # FP-growth passes over the baskets several times: build them once.
+    baskets = cut_lineage(pairs.groupBy("basket").agg(F.collect_list("item").alias("items")))
     n = baskets.count()
     if n == 0:
         return baskets.sparkSession.createDataFrame(
             [], "items array<string>, size int, baskets bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0,
+                     numPartitions=partitions).fit(baskets)
     sets = model.freqItemsets
     # FP-growth keeps sets with count >= ceil(min_support * n): exactly the sets asked for.
     return sets.select(F.array_sort("items").alias("items"), F.size("items").alias("size"),
