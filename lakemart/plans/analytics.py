@@ -598,6 +598,69 @@ FROM payments WHERE paymentDate IS NOT NULL
 """
 
 
+# Cleaned-up views for analysts -------------------------------------------------------------------
+
+def sales_by_country_normalised(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Payments per country with names trimmed and upper-cased, so that spellings such as
+    'Norway', 'Norway  ' and 'NORWAY' form one row; also how many spellings were merged."""
+    paid = payments.groupBy("customerNumber").agg(F.sum(money("amount")).alias("_paid"))
+    joined = paid.join(customers.select("customerNumber", "country"), "customerNumber")
+    return joined.groupBy(F.upper(F.trim("country")).alias("country_key")).agg(
+        _dbl(F.sum("_paid")).alias("total_sales"),
+        F.countDistinct("country").alias("spellings"))
+
+
+SALES_BY_COUNTRY_NORMALISED_SQL = """
+SELECT upper(trim(c.country)) AS country_key, CAST(SUM(p.amount) AS DOUBLE) AS total_sales,
+       CAST(COUNT(DISTINCT c.country) AS BIGINT) AS spellings
+FROM payments p JOIN customers c ON p.customerNumber = c.customerNumber
+GROUP BY 1
+"""
+
+
+def churned_customers(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
+    """Customers with a non-cancelled order in the year before the latest order year and no
+    order at all in the latest year: their last order date, and last year's orders and value."""
+    latest = order_headers.agg(F.max("orderDate")).first()[0]
+    if latest is None:
+        return order_headers.sparkSession.createDataFrame(
+            [], "customerNumber bigint, last_order date, orders_prev_year bigint, "
+                "value_prev_year double")
+    year = latest.year
+    per_order = _order_revenue(orderdetails).select("orderNumber", "_rev")
+    orders = order_headers.select("orderNumber", "customerNumber", "orderDate", "status")
+    by_customer = orders.join(per_order, "orderNumber", "left").groupBy("customerNumber").agg(
+        F.max("orderDate").alias("last_order"),
+        F.count(F.when(F.year("orderDate") == year, 1)).alias("_this_year"),
+        F.countDistinct(F.when((F.year("orderDate") == year - 1)
+                               & (F.col("status") != "Cancelled"), F.col("orderNumber")))
+        .alias("orders_prev_year"),
+        F.sum(F.when((F.year("orderDate") == year - 1) & (F.col("status") != "Cancelled"),
+                     F.coalesce("_rev", F.lit(0)))).alias("_value"))
+    return by_customer.where((F.col("_this_year") == 0) & (F.col("orders_prev_year") > 0)).select(
+        "customerNumber", "last_order", F.col("orders_prev_year").cast("bigint"),
+        _dbl("_value").alias("value_prev_year"))
+
+
+CHURNED_CUSTOMERS_SQL = """
+WITH y AS (SELECT year(MAX(orderDate)) AS y FROM order_headers),
+lines AS (SELECT orderNumber, SUM(quantityOrdered * priceEach) AS rev FROM orderdetails
+          GROUP BY orderNumber),
+per AS (
+  SELECT o.customerNumber, MAX(o.orderDate) AS last_order,
+         COUNT(*) FILTER (WHERE year(o.orderDate) = y.y) AS this_year,
+         COUNT(DISTINCT o.orderNumber) FILTER (WHERE year(o.orderDate) = y.y - 1
+                                               AND o.status <> 'Cancelled') AS prev_orders,
+         SUM(COALESCE(l.rev, 0)) FILTER (WHERE year(o.orderDate) = y.y - 1
+                                         AND o.status <> 'Cancelled') AS prev_value
+  FROM order_headers o LEFT JOIN lines l ON o.orderNumber = l.orderNumber, y
+  GROUP BY o.customerNumber)
+SELECT customerNumber, last_order, CAST(prev_orders AS BIGINT) AS orders_prev_year,
+       CAST(prev_value AS DOUBLE) AS value_prev_year
+FROM per WHERE this_year = 0 AND prev_orders > 0
+"""
+
+
 # Jobs over a folder of source snapshots -----------------------------------------------------------
 
 def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -681,3 +744,11 @@ def run_revenue_yoy_growth(spark, source_dir):
 
 def run_customer_running_total(spark, source_dir):
     return customer_running_total(*_t(spark, source_dir, "payments"))
+
+
+def run_sales_by_country_normalised(spark, source_dir):
+    return sales_by_country_normalised(*_t(spark, source_dir, "payments", "customers"))
+
+
+def run_churned_customers(spark, source_dir):
+    return churned_customers(*_t(spark, source_dir, "order_headers", "orderdetails"))
