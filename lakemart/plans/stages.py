@@ -386,7 +386,7 @@ def run_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # An example of analyst SQL over the declared marts: each country's share of all payments.
-COUNTRY_SHARE_SQL = """
+COUNTRY_SHARE_QUERY = """
 SELECT country, total_sales,
        total_sales / SUM(total_sales) OVER () AS share_of_sales
 FROM {db}.sales_by_country
@@ -397,7 +397,7 @@ def run_presentation_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the lake and answer an analyst question with SQL over the presentation tables."""
     lake = Lake(new_run_dir(spark, "presentation"))
     refresh(spark, lake, source_reader(spark, source_dir))
-    return spark.sql(COUNTRY_SHARE_SQL.format(db=f"`{lake.presentation_db}`"))
+    return spark.sql(COUNTRY_SHARE_QUERY.format(db=f"`{lake.presentation_db}`"))
 
 
 def run_add_lineage(spark: SparkSession, source_dir: str, source: str = DEFAULT_SOURCE,
