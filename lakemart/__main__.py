@@ -2,6 +2,7 @@
 
     python -m lakemart refresh --source <snapshots> --lake <root>
     python -m lakemart extract --source <snapshots> --lake <root>
+    python -m lakemart extract --jdbc-url <url> --jdbc-option user=... --lake <root>
     python -m lakemart curate --lake <root> [--append]
     python -m lakemart publish --lake <root>
     python -m lakemart report <name> --source <snapshots> --out <folder>
@@ -52,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", help="folder of <table>.parquet snapshots")
     parser.add_argument("--lake", help="lake root folder")
     parser.add_argument("--out", help="output folder for a report")
+    parser.add_argument("--jdbc-url", help="read source tables from this database instead")
+    parser.add_argument("--jdbc-option", action="append", default=[],
+                        help="key=value JDBC connection property (user, password, driver, ...)")
     parser.add_argument("--append", action="store_true", help="curate in append mode")
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
@@ -67,12 +71,19 @@ def main(argv: list[str] | None = None) -> int:
         job(spark, args.source).write.mode("overwrite").parquet(args.out)
         return 0
     lake = stages.Lake(args.lake)
-    if args.command in ("extract", "refresh") and not args.source:
-        parser.error("--source is required")
+    if args.command in ("extract", "refresh"):
+        if args.jdbc_url:
+            options = dict(item.split("=", 1) for item in args.jdbc_option)
+            reader = stages.jdbc_source_reader(spark, args.jdbc_url, options,
+                                               source_names={"order_headers": "orders"})
+        elif args.source:
+            reader = stages.source_reader(spark, args.source)
+        else:
+            parser.error("--source or --jdbc-url is required")
     if args.command == "refresh":
-        stages.refresh(spark, lake, stages.source_reader(spark, args.source)).show(truncate=False)
+        stages.refresh(spark, lake, reader).show(truncate=False)
     elif args.command == "extract":
-        stages.extract(spark, lake, stages.source_reader(spark, args.source))
+        stages.extract(spark, lake, reader)
     elif args.command == "curate":
         stages.curate(spark, lake, mode="append" if args.append else "overwrite")
     elif args.command == "publish":

@@ -7,8 +7,6 @@ of the same product collapse first.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +69,3 @@ def pair_affinity(lines: DataFrame, basket: str, item: str, min_baskets: int) ->
         (F.col("together") / F.col("_na")).alias("confidence_ab"),
         ((F.col("together") / total) / ((F.col("_na") / total) * (F.col("_nb") / total)))
         .alias("lift")))
-
-
-def min_count(min_support: float, n: int) -> int:
-    return int(math.ceil(min_support * n))

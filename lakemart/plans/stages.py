@@ -34,6 +34,7 @@ from lakemart.sources.catalog import (
     register_table,
 )
 from lakemart.sources.curated import read_parquet, write_mart, write_parquet
+from lakemart.sources.jdbc import read_jdbc
 from lakemart.sources.landing import read_landing, write_landing
 from lakemart.sources.tables import join_path, read_source
 from lakemart.sources.workspace import new_run_dir
@@ -120,6 +121,27 @@ def source_reader(spark: SparkSession, source_dir: str) -> Callable[[str], DataF
     return lambda table: read_source(spark, source_dir, table)
 
 
+def jdbc_source_reader(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                       splits: dict[str, tuple[str, int, int, int]] | None = None,
+                       source_names: dict[str, str] | None = None) -> Callable[[str], DataFrame]:
+    """Read source tables from a database over JDBC.
+
+    ``splits`` maps a table to (numeric column, lower bound, upper bound,
+    partitions) for parallel range reads; other tables are read by one task.
+    ``source_names`` maps a table to its name in the database (for example
+    ``order_headers`` to ``orders``).
+    """
+    splits = splits or {}
+    names = source_names or {}
+
+    def read(table: str) -> DataFrame:
+        column, lower, upper, parts = splits.get(table, (None, None, None, None))
+        return read_jdbc(spark, url, names.get(table, table), partition_column=column,
+                         lower_bound=lower, upper_bound=upper, num_partitions=parts,
+                         properties=properties)
+    return read
+
+
 # Curate --------------------------------------------------------------------------------
 
 def curate_table(spark: SparkSession, lake: Lake, table: str, *, source: str = DEFAULT_SOURCE,

@@ -20,18 +20,3 @@ def source_path(source_dir: str, table: str, suffix: str = ".parquet") -> str:
 def read_source(spark: SparkSession, source_dir: str, table: str, suffix: str = ".parquet") -> DataFrame:
     """Read a source snapshot ``<source_dir>/<table><suffix>`` with the schema in its files."""
     return spark.read.parquet(source_path(source_dir, table, suffix))
-
-
-class SourceTables:
-    """Lazy access to the snapshots under one folder: ``tables['payments']``."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, suffix: str = ".parquet"):
-        self.spark = spark
-        self.source_dir = source_dir
-        self.suffix = suffix
-
-    def __getitem__(self, table: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, table, self.suffix)
-
-    def path(self, table: str) -> str:
-        return source_path(self.source_dir, table, self.suffix)
