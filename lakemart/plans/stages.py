@@ -206,9 +206,19 @@ def declare_marts(spark: SparkSession, lake: Lake, names: Sequence[str] = schema
                          lake.mart_path(name))
 
 
+def latest_snapshot(curated: DataFrame) -> DataFrame:
+    """The rows of the most recent curation run (tables curated in append mode keep several).
+
+    The latest ``ingest_ts`` is one small aggregate; filtering on it lets the
+    Parquet reader skip row groups of older runs by their statistics.
+    """
+    latest = curated.agg(F.max("ingest_ts")).first()[0]
+    return curated if latest is None else curated.where(F.col("ingest_ts") == F.lit(latest))
+
+
 def publish(spark: SparkSession, lake: Lake, names: Sequence[str] = schemas.MARTS) -> list[tuple]:
-    """Build the marts from the curated zone, overwrite each folder, declare SQL tables."""
-    built = build_marts(lambda t: read_parquet(spark, lake.curated_path(t)))
+    """Build the marts from the latest curated snapshot, overwrite each folder, declare SQL tables."""
+    built = build_marts(lambda t: latest_snapshot(read_parquet(spark, lake.curated_path(t))))
     report = []
     for name in names:
         try:

@@ -99,6 +99,23 @@ def test_publish_declares_marts_and_refreshes(spark, lake, odd_dir):
     assert spark.sql("SELECT COUNT(*) FROM presentation.clv").first()[0] == direct
 
 
+def test_publish_after_append_uses_the_latest_snapshot(spark, odd_dir):
+    lk = stages.Lake(new_run_dir(spark, "append-publish"))
+    stages.extract(spark, lk, stages.source_reader(spark, odd_dir), ["payments", "customers"])
+    stages.curate(spark, lk, ["payments", "customers"], mode="append",
+                  ingest_ts=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    stages.curate(spark, lk, ["payments", "customers"], mode="append",
+                  ingest_ts=dt.datetime(2030, 1, 2, tzinfo=dt.timezone.utc))
+    def latest(t):
+        return stages.latest_snapshot(spark.read.parquet(lk.curated_path(t)))
+    assert spark.read.parquet(lk.curated_path("payments")).select("ingest_ts").distinct().count() == 2
+    assert marts.clv(latest("payments")).count() == marts.run_clv(spark, odd_dir).count()
+    got = {r.country: r.total_sales
+           for r in marts.sales_by_country(latest("payments"), latest("customers")).collect()}
+    want = {r.country: r.total_sales for r in marts.run_sales_by_country(spark, odd_dir).collect()}
+    assert got == want
+
+
 def test_extract_reports_every_failure_after_trying_all(spark, odd_dir):
     lk = stages.Lake(new_run_dir(spark, "failing"))
     with pytest.raises(stages.ExtractError) as err:
