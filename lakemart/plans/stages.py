@@ -206,19 +206,25 @@ def declare_marts(spark: SparkSession, lake: Lake, names: Sequence[str] = schema
                          lake.mart_path(name))
 
 
-def latest_snapshot(curated: DataFrame) -> DataFrame:
-    """The rows of the most recent curation run (tables curated in append mode keep several).
+def latest_snapshot(curated: DataFrame, ingest_ts: datetime | None = None) -> DataFrame:
+    """The rows of one curation run (tables curated in append mode keep several runs).
 
-    The latest ``ingest_ts`` is one small aggregate; filtering on it lets the
-    Parquet reader skip row groups of older runs by their statistics.
+    With ``ingest_ts`` given, that run; otherwise the latest, found with one
+    small aggregate. Filtering on ``ingest_ts`` lets the Parquet reader skip
+    row groups of other runs by their statistics.
     """
-    latest = curated.agg(F.max("ingest_ts")).first()[0]
-    return curated if latest is None else curated.where(F.col("ingest_ts") == F.lit(latest))
-
-
-def publish(spark: SparkSession, lake: Lake, names: Sequence[str] = schemas.MARTS) -> list[tuple]:
-    """Build the marts from the latest curated snapshot, overwrite each folder, declare SQL tables."""
-    built = build_marts(lambda t: latest_snapshot(read_parquet(spark, lake.curated_path(t))))
+    ts = ingest_ts if ingest_ts is not None else curated.agg(F.max("ingest_ts")).first()[0]
+    if ts is None:
+        return curated
+    return curated.where(F.col("ingest_ts") == F.lit(ts).cast("timestamp"))
+
+
+def publish(spark: SparkSession, lake: Lake, names: Sequence[str] = schemas.MARTS,
+            ingest_ts: datetime | None = None) -> list[tuple]:
+    """Build the marts from one curated snapshot (the latest unless ``ingest_ts`` names a run),
+    overwrite each mart folder and declare the SQL tables."""
+    built = build_marts(
+        lambda t: latest_snapshot(read_parquet(spark, lake.curated_path(t)), ingest_ts))
     report = []
     for name in names:
         try:
@@ -245,10 +251,11 @@ def mart_totals(spark: SparkSession, lake: Lake, names: Sequence[str] = schemas.
 def refresh(spark: SparkSession, lake: Lake, read_table: Callable[[str], DataFrame], *,
             source: str = DEFAULT_SOURCE, ingest_ts: datetime | None = None) -> DataFrame:
     """Extract, curate and publish in order; a stage starts only if the previous succeeded."""
+    ts = ingest_ts if ingest_ts is not None else run_timestamp()
     stages = (
         ("extract", lambda: extract(spark, lake, read_table)),
-        ("curate", lambda: curate(spark, lake, source=source, ingest_ts=ingest_ts)),
-        ("publish", lambda: publish(spark, lake)),
+        ("curate", lambda: curate(spark, lake, source=source, ingest_ts=ts)),
+        ("publish", lambda: publish(spark, lake, ingest_ts=ts)),
     )
     for stage, run in stages:
         try:
