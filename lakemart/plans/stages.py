@@ -16,6 +16,7 @@ write itself or from Parquet footers, so no table is read twice to be counted.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -220,18 +221,27 @@ def latest_snapshot(curated: DataFrame, ingest_ts: datetime | None = None) -> Da
 
 
 def publish(spark: SparkSession, lake: Lake, names: Sequence[str] = schemas.MARTS,
-            ingest_ts: datetime | None = None) -> list[tuple]:
+            ingest_ts: datetime | None = None, parallel_jobs: int = 5) -> list[tuple]:
     """Build the marts from one curated snapshot (the latest unless ``ingest_ts`` names a run),
     overwrite each mart folder and declare the SQL tables."""
     built = build_marts(
         lambda t: latest_snapshot(read_parquet(spark, lake.curated_path(t)), ingest_ts))
-    report = []
-    for name in names:
+
+    def write(name: str) -> tuple:
+        write_mart(built[name], lake.mart_path(name))
+        return (name, _parquet_rows(spark, lake.mart_path(name)))
+
+    # The marts are independent jobs; submitting them together keeps executors busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(names)))) as pool:
+        futures = [pool.submit(write, name) for name in names]
+    report, failed = [], []
+    for name, future in zip(names, futures):
         try:
-            write_mart(built[name], lake.mart_path(name))
+            report.append(future.result())
         except Exception as exc:
-            raise StageError(f"publish stopped at {name}: {exc}", report) from exc
-        report.append((name, _parquet_rows(spark, lake.mart_path(name))))
+            failed.append(f"{name}: {exc}")
+    if failed:
+        raise StageError("publish failed for " + "; ".join(failed), report)
     declare_marts(spark, lake, names)
     return report
 
