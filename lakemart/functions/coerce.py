@@ -40,14 +40,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _type(t: T.DataType | str) -> T.DataType:
-    return T._parse_datatype_string(t) if isinstance(t, str) else t
+# Type names accepted where a DataType is expected.
+TYPE_NAMES = {
+    "bigint": T.LongType(), "long": T.LongType(), "int": T.IntegerType(),
+    "integer": T.IntegerType(), "smallint": T.ShortType(), "double": T.DoubleType(),
+    "float": T.FloatType(), "string": T.StringType(), "date": T.DateType(),
+    "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def data_type(t: T.DataType | str) -> T.DataType:
+    """A DataType from itself or from one of the simple type names above."""
+    return TYPE_NAMES[t.lower()] if isinstance(t, str) else t
 
 
 def coerce_integer(c: Column | str, fill: int | None = 0, dtype: T.DataType | str = "bigint",
                    source_type: T.DataType | None = None) -> Column:
     """Parse text as an integer of ``dtype``, truncating fractions toward zero."""
-    target = _type(dtype)
+    target = data_type(dtype)
     col = _col(c)
     if source_type is not None and isinstance(source_type, _NUMERIC):
         value = col.cast(target)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.functions.coerce import coerce
+from lakemart.functions.coerce import coerce, data_type
 
 
 class MissingColumnsError(ValueError):
@@ -67,7 +67,7 @@ def with_coerced(df: DataFrame, column: str, dtype: T.DataType | str, out: str,
                  numeric_fill: bool = True, null_text: str | None = None,
                  date_formats: Sequence[str] = ()) -> DataFrame:
     """Append ``out``: ``column`` coerced to ``dtype`` by the curation rule for that type."""
-    target = T._parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
+    target = data_type(dtype)
     source_type = df.schema[column].dataType
     return df.withColumn(out, coerce(F.col(f"`{column}`"), target, numeric_fill=numeric_fill,
                                      null_text=null_text, date_formats=date_formats,
