@@ -6,6 +6,7 @@
     python -m lakemart curate --lake <root> [--append]
     python -m lakemart publish --lake <root>
     python -m lakemart report <name> --source <snapshots> --out <folder>
+    python -m lakemart sql "SELECT ... FROM presentation.clv" --lake <root> [--out <folder>]
     python -m lakemart list
 
 ``--lake`` and ``--out`` may be any URI Spark can write. Reports that write
@@ -48,8 +49,8 @@ def reports() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lakemart")
     parser.add_argument("command", choices=["refresh", "extract", "curate", "publish", "report",
-                                            "list"])
-    parser.add_argument("name", nargs="?")
+                                            "sql", "list"])
+    parser.add_argument("name", nargs="?", help="report name, or the query text for sql")
     parser.add_argument("--source", help="folder of <table>.parquet snapshots")
     parser.add_argument("--lake", help="lake root folder")
     parser.add_argument("--out", help="output folder for a report")
@@ -71,6 +72,15 @@ def main(argv: list[str] | None = None) -> int:
         job(spark, args.source).write.mode("overwrite").parquet(args.out)
         return 0
     lake = stages.Lake(args.lake)
+    if args.command == "sql":
+        # The catalog lives in the session: declare the published marts, then query them.
+        stages.declare_marts(spark, lake)
+        result = spark.sql(args.name)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+        else:
+            result.show(truncate=False)
+        return 0
     if args.command in ("extract", "refresh"):
         if args.jdbc_url:
             options = dict(item.split("=", 1) for item in args.jdbc_option)
