@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 # Text accepted as a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent, optional surrounding spaces.
 NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# A decimal number without exponent.
+PLAIN_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # Text accepted as an infinite double.
 INFINITY_TEXT = r"^\s*[+-]?(?i)(inf|infinity)\s*$"
 
@@ -63,14 +65,19 @@ def coerce_integer(c: Column | str, fill: int | None = 0, dtype: T.DataType | st
         value = col.cast(target)
     else:
         text = col.cast("string")
-        # Plain integer text (the common case) parses directly; only text that
-        # fails that is checked against the number pattern and parsed as a
-        # decimal, so most values never reach the regular expression.
-        number = F.when(text.rlike(NUMBER_TEXT), text)
+        # Plain integer text (the common case) parses directly. A decimal
+        # without exponent keeps its sign and integer digits, which truncates
+        # toward zero exactly however long the fraction is. Only text with an
+        # exponent is parsed as a number and then truncated.
+        sign = F.regexp_extract(text, r"^\s*([+-]?)", 1)
+        digits = F.regexp_extract(text, r"^\s*[+-]?(\d*)", 1)
+        whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+        scaled = F.when(text.rlike(NUMBER_TEXT), text)
         value = F.coalesce(
             text.try_cast(target),
-            number.try_cast(_WIDE_DECIMAL).cast(target),
-            number.try_cast("double").cast(target),
+            F.when(text.rlike(PLAIN_DECIMAL_TEXT), whole.cast(target)),
+            scaled.try_cast(_WIDE_DECIMAL).cast(target),
+            scaled.try_cast("double").cast(target),
         )
     return value if fill is None else F.coalesce(value, F.lit(fill).cast(target))
 
