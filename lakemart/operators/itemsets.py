@@ -43,21 +43,38 @@ def frequent_itemsets(lines: DataFrame, basket: str, item: str, min_support: flo
                        (F.col("freq") / F.lit(n)).alias("support"))
 
 
-def pair_affinity(lines: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
+# A basket with more frequent items than this forms its pairs in several tasks.
+ITEMS_PER_TASK = 2_000
+
+
+def pair_affinity(lines: DataFrame, basket: str, item: str, min_baskets: int,
+                  items_per_task: int | None = None) -> DataFrame:
     """Item pairs found together in at least ``min_baskets`` baskets, with support,
     confidence and lift.
 
     Items seen in fewer than ``min_baskets`` baskets cannot be part of such a
     pair, so they are dropped before the pairs are formed (the a-priori
     property); the pair count itself is exact.
+
+    A basket with m items yields m(m-1)/2 pairs however few rows it has, so a
+    large basket is salted: its first items are spread over ceil(m / k) salts
+    (k = ``items_per_task``) and its second items are copied to every salt.
+    Each pair is formed exactly once, by one of several tasks, and pairs are
+    partially aggregated in the task that forms them.
     """
+    per_task = items_per_task or ITEMS_PER_TASK
     pairs = basket_items(lines, basket, item)
     n = pairs.select("basket").distinct().count()
     counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = pairs.join(counts.where(F.col("n_item") >= min_baskets).select("item"), "item")
-    a = frequent.select("basket", F.col("item").alias("code_a"))
-    b = frequent.select("basket", F.col("item").alias("code_b"))
-    together = (a.join(b, "basket").where(F.col("code_a") < F.col("code_b"))
+    sizes = frequent.groupBy("basket").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(per_task)).cast("int").alias("_salts"))
+    tagged = frequent.join(sizes, "basket")
+    a = tagged.select("basket", F.col("item").alias("code_a"),
+                      F.pmod(F.xxhash64("item"), F.col("_salts")).cast("int").alias("_salt"))
+    b = tagged.select("basket", F.col("item").alias("code_b"),
+                      F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
+    together = (a.join(b, ["basket", "_salt"]).where(F.col("code_a") < F.col("code_b"))
                 .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("together"))
                 .where(F.col("together") >= min_baskets))
     ca = counts.select(F.col("item").alias("code_a"), F.col("n_item").alias("_na"))

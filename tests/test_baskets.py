@@ -57,3 +57,17 @@ def test_pair_affinity_matches_exhaustive_count(spark):
                                   round(r.lift, 9))
            for r in pair_affinity(df, "orderNumber", "productCode", 2).collect()}
     assert got == want
+
+
+def test_salted_large_baskets_count_each_pair_once(spark):
+    # one made-up basket with 60 products plus small ones; salting forced at 7 items per task
+    lines = [(1, f"P{i:02d}") for i in range(60)] + [(2, "P01"), (2, "P02"), (3, "P01"),
+                                                     (3, "P02"), (3, "P03")]
+    df = spark.createDataFrame(lines, "orderNumber bigint, productCode string")
+    salted = {(r.code_a, r.code_b): r.together
+              for r in pair_affinity(df, "orderNumber", "productCode", 1, items_per_task=7).collect()}
+    plain = {(r.code_a, r.code_b): r.together
+             for r in pair_affinity(df, "orderNumber", "productCode", 1, items_per_task=10**6)
+             .collect()}
+    assert salted == plain
+    assert len(salted) == 60 * 59 // 2 and salted[("P01", "P02")] == 3
