@@ -23,6 +23,7 @@ def expected_double(text):
     return float(text.strip())
 
 
+# Generated, made-up number-like and junk text.
 digits = st.text("0123456789", min_size=0, max_size=22)
 number_like = st.builds(
     lambda pad, sign, a, dot, b, exp: f"{pad}{sign}{a}{dot}{b}{exp}{pad}",

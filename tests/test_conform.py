@@ -10,6 +10,7 @@ from lakemart.functions.coerce import coerce_date, coerce_double, coerce_integer
 from lakemart.operators.conform import MissingColumnsError, add_lineage, enforce_schema
 from lakemart.schemas import REGISTRY
 
+# Made-up landed text for the test, including junk and blanks.
 TEXTS = ["77.0", "12.9", "-12.9", "  7  ", "1e3", "abc", "NaN", "", None, "1d", "+5", ".5"]
 
 

@@ -19,6 +19,7 @@ def test_header_check_compares_exactly():
 
 
 def test_orphans_compare_text_exactly(spark):
+    # made-up codes: lower-cased and space-padded variants must not match
     child = spark.createDataFrame(
         [(1, "S10_1"), (2, "s10_1"), (3, "S10_1 "), (4, None), (5, "S99"), (5, "S99")],
         "orderNumber int, productCode string")
@@ -28,6 +29,7 @@ def test_orphans_compare_text_exactly(spark):
 
 
 def test_integrity_report_quarantines_orphans(spark):
+    # made-up staff and offices, with a manager and an office that do not exist
     tables = {
         "employees": spark.createDataFrame(
             [(1, None, "1"), (2, 1, "1"), (3, 9, "2"), (4, None, "7")],
@@ -58,6 +60,7 @@ def test_key_profile_tells_repeats_from_conflicts(spark):
 
 
 def test_coercion_audit_counts_filled_values(spark):
+    # made-up landed text with blanks and junk numbers
     landed = {"payments": spark.createDataFrame(
         [("1", "JN1", "2024-01-01", "10.00"), ("", "JN2", None, "abc"), ("x3", "JN3", None, None),
          ("0", "JN4", None, "0")],

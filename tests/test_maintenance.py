@@ -17,6 +17,7 @@ def _rows(df, *cols):
 
 
 def test_dedup_flags_conflicts_and_prefers_latest(spark):
+    # made-up payments: exact repeats, a key with disagreeing rows, an undated row
     df = spark.createDataFrame([
         (1, "A", D(2024, 1, 1), Decimal("5.00")), (1, "A", D(2024, 1, 1), Decimal("5.00")),
         (1, "B", D(2024, 1, 1), Decimal("5.00")), (1, "B", D(2024, 2, 1), Decimal("4.00")),
