@@ -225,7 +225,8 @@ def publish(spark: SparkSession, lake: Lake, names: Sequence[str] = schemas.MART
     """Build the marts from one curated snapshot (the latest unless ``ingest_ts`` names a run),
     overwrite each mart folder and declare the SQL tables."""
     built = build_marts(
-        lambda t: latest_snapshot(read_parquet(spark, lake.curated_path(t)), ingest_ts))
+        lambda t: latest_snapshot(read_parquet(spark, lake.curated_path(t), merge_schema=True),
+                                  ingest_ts))
 
     def write(name: str) -> tuple:
         write_mart(built[name], lake.mart_path(name))

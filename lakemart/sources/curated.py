@@ -19,9 +19,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Open a Parquet folder with the schema stored in its files."""
-    return spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+    """Open a Parquet folder with the schema stored in its files.
+
+    ``merge_schema=True`` unions the schemas of all files, for folders that
+    received appends with added columns (older rows read those columns as NULL).
+    """
+    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+    return reader.parquet(path)
 
 
 # The zone-specific names used by the pipeline.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakemart import schemas
 from lakemart.plans import marts, stages
 from lakemart.sources.catalog import describe_tables, register_table
+from lakemart.sources.curated import read_parquet
 from lakemart.sources.landing import read_landing, write_landing
 from lakemart.sources.workspace import new_run_dir
 
@@ -129,3 +130,15 @@ def test_extract_reports_every_failure_after_trying_all(spark, odd_dir):
 def test_order_fulfillment_needs_no_shuffle(spark, odd_dir):
     df = marts.run_order_fulfillment(spark, odd_dir)
     assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_appended_columns_are_read_by_publishing(spark):
+    root = new_run_dir(spark, "evolve")
+    path = os.path.join(root, "curated", "payments")
+    old = spark.createDataFrame([(1, 5.0)], "customerNumber bigint, amount double")
+    new = spark.createDataFrame([(2, 7.0, "x")], "customerNumber bigint, amount double, note string")
+    old.write.parquet(path)
+    new.write.mode("append").parquet(path)
+    merged = read_parquet(spark, path, merge_schema=True)
+    assert merged.columns == ["customerNumber", "amount", "note"]
+    assert sorted((r.customerNumber, r.note) for r in merged.collect()) == [(1, None), (2, "x")]
