@@ -661,6 +661,53 @@ FROM per WHERE this_year = 0 AND prev_orders > 0
 """
 
 
+def product_line_mix_by_country(orderdetails: DataFrame, order_headers: DataFrame,
+                                customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each country's revenue share per product line against the overall product-line mix.
+
+    Rows as stored: lines join orders, orders join customers, lines join
+    products; unmatched rows drop. ``mix_index`` above 1 means the line sells
+    better in that country than overall.
+    """
+    per_code = orderdetails.groupBy("orderNumber", "productCode").agg(
+        F.sum(line_revenue("quantityOrdered", "priceEach")).alias("_rev"))
+    by_line = (per_code.join(products.select("productCode", "productLine"), "productCode")
+               .groupBy("orderNumber", "productLine").agg(F.sum("_rev").alias("_rev")))
+    facts = (by_line.join(order_headers.select("orderNumber", "customerNumber"), "orderNumber")
+             .join(customers.select("customerNumber", "country"), "customerNumber"))
+    cells = facts.groupBy("country", "productLine").agg(F.sum("_rev").alias("_rev"))
+    country = cells.groupBy("country").agg(F.sum("_rev").alias("_country"))
+    line = cells.groupBy("productLine").agg(F.sum("_rev").alias("_line"))
+    total = cells.agg(F.sum("_rev")).first()[0]
+    share = _dbl("_rev") / _dbl("_country")
+    overall = _dbl("_line") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return (cells.join(country, "country").join(line, "productLine").select(
+        "country", "productLine", _dbl("_rev").alias("revenue"),
+        F.when(F.col("_country") != 0, share).alias("share_in_country"),
+        overall.alias("overall_share"),
+        F.when((F.col("_country") != 0) & (F.col("_line") != 0), share / overall).alias("mix_index")))
+
+
+PRODUCT_LINE_MIX_BY_COUNTRY_SQL = """
+WITH cells AS (
+  SELECT c.country, p.productLine, SUM(d.quantityOrdered * d.priceEach) AS rev
+  FROM orderdetails d JOIN order_headers o ON d.orderNumber = o.orderNumber
+  JOIN customers c ON o.customerNumber = c.customerNumber
+  JOIN products p ON d.productCode = p.productCode
+  GROUP BY c.country, p.productLine),
+country AS (SELECT country, SUM(rev) AS t FROM cells GROUP BY country),
+line AS (SELECT productLine, SUM(rev) AS t FROM cells GROUP BY productLine),
+total AS (SELECT SUM(rev) AS t FROM cells)
+SELECT x.country, x.productLine, CAST(x.rev AS DOUBLE) AS revenue,
+       CASE WHEN c.t <> 0 THEN CAST(x.rev AS DOUBLE) / CAST(c.t AS DOUBLE) END AS share_in_country,
+       CAST(l.t AS DOUBLE) / CAST(total.t AS DOUBLE) AS overall_share,
+       CASE WHEN c.t <> 0 AND l.t <> 0 THEN (CAST(x.rev AS DOUBLE) / CAST(c.t AS DOUBLE))
+            / (CAST(l.t AS DOUBLE) / CAST(total.t AS DOUBLE)) END AS mix_index
+FROM cells x JOIN country c ON x.country = c.country JOIN line l ON x.productLine = l.productLine,
+     total
+"""
+
+
 # Jobs over a folder of source snapshots -----------------------------------------------------------
 
 def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -752,3 +799,8 @@ def run_sales_by_country_normalised(spark, source_dir):
 
 def run_churned_customers(spark, source_dir):
     return churned_customers(*_t(spark, source_dir, "order_headers", "orderdetails"))
+
+
+def run_product_line_mix_by_country(spark, source_dir):
+    return product_line_mix_by_country(
+        *_t(spark, source_dir, "orderdetails", "order_headers", "customers", "products"))
