@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from functools import lru_cache
 
 import ahocorasick
@@ -42,10 +43,12 @@ class ByteBpe:
         # pyahocorasick searches text, so each byte is given as the Latin-1 character of its value.
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
+            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.automaton.make_automaton()
         self.encoded = Memo(self._pack_piece)
         self.follows = Memo(self._is_encoding)
+        self.merged_from = Memo(self._last_merge)
+        self.shorter = Memo(self._longest_start)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -57,42 +60,70 @@ class ByteBpe:
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        # Tokens by the place they start at. Matches come by their end, so each list grows in length.
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for end, match in self.automaton.iter(piece.decode("latin-1")):
-            starting[end + 1 - match[0]].append(match)
-        chosen: list[tuple[int, int]] = []
-        at = 0
-        while at < len(piece):
-            options = starting[at]
-            while options:
-                match = options.pop()
-                if not chosen or self.follows[chosen[-1][1], match[1]]:
-                    chosen.append(match)
-                    at += match[0]
-                    break
+        # The longest token from each place on. Matches come by their end, so later ones are longer.
+        longest = {end - before: rank for end, (before, rank) in self.automaton.iter(piece.decode("latin-1"))}
+        chosen: list[int] = []
+        at, end, follows, tokens = 0, len(piece), self.follows, self.tokens
+        while at < end:
+            rank = longest.get(at)
+            while rank is not None and chosen and not follows[chosen[-1], rank]:
+                rank = self.shorter[rank]
+            if rank is not None:
+                chosen.append(rank)
+                at += len(tokens[rank])
+            elif chosen:
+                longest[at] = None
+                last = chosen.pop()
+                at -= len(self.tokens[last])
+                longest[at] = self.shorter[last]
             else:
-                if not chosen:
-                    raise ValueError("the vocabulary has no tokens for some byte of the text")
-                at -= chosen.pop()[0]
-        return [rank for _, rank in chosen]
+                raise ValueError("the vocabulary has no tokens for some byte of the text")
+        return chosen
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes, parts_left: int = 1) -> list[int]:
         """BPE by its definition, for short byte strings: join the pair of lowest rank, again and again."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks) + i), i)
-                          for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[i] + parts[i + 1] not in self.ranks:
+        while len(parts) > parts_left:
+            joined = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
+            if (rank := min(joined)) == len(self.ranks):
                 break
+            i = joined.index(rank)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[part] for part in parts]
 
+    def _last_merge(self, rank: int) -> list[int]:
+        """The two tokens that a token is merged from; none for a single byte."""
+        token = self.tokens[rank]
+        return self.merge(token, 2) if len(token) > 1 else []
+
     def _is_encoding(self, pair: tuple[int, int]) -> bool:
-        return self.merge(self.tokens[pair[0]] + self.tokens[pair[1]]) == [*pair]
+        """Whether BPE leaves the two tokens apart in their joined bytes.
+
+        Merges are undone from the last on, those next to the boundary only. A merge
+        across it would have come first if its rank is lower than the one undone; among
+        equal ranks the left one comes first.
+        """
+        left, right = pair
+        limit = len(self.ranks)
+        while True:
+            if self.ranks.get(self.tokens[left] + self.tokens[right], limit) < limit:
+                return False
+            in_left, in_right = self.merged_from[left], self.merged_from[right]
+            if in_left and (left > right or not in_right):
+                limit, left = left, in_left[1]
+            elif in_right:
+                limit, right = right + 1, in_right[0]
+            else:
+                return True
+
+    def _longest_start(self, rank: int) -> int | None:
+        """The longest token that the given one starts with, besides itself."""
+        token = self.tokens[rank]
+        return next((self.ranks[token[:i]] for i in range(len(token) - 1, 0, -1) if token[:i] in self.ranks), None)
 
     def _pack_piece(self, piece: str) -> bytes:
-        return np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+        ids = self.encode_piece(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)

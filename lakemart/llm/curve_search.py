@@ -25,9 +25,10 @@ from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
 
 CURVES = 8
-#: Ranges of a curve, at least; more if one would hold over ROWS_PER_RANGE.
+#: Ranges of a curve; more if one would hold over ROWS_PER_RANGE, fewer if under FEWEST_ROWS.
 RANGES = 16
 ROWS_PER_RANGE = 65536
+FEWEST_ROWS = 64
 #: Share of a curve that is searched on either side of a query's own range.
 AROUND = 0.15
 DIRECTIONS, BITS = 3, 10
@@ -129,7 +130,7 @@ def search(queries: DataFrame, rows: DataFrame, k: int, curves: int = CURVES, ar
         queries.select(norm.alias("norm"), F.size("vector").alias("width"))).agg(
         F.max("norm"), F.max("width"), F.count("*")).first()
     largest, width, count = float(totals[0] or 1.0) ** 0.5, int(totals[1] or 1), totals[2]
-    ranges = max(RANGES, -(-count // ROWS_PER_RANGE))
+    ranges = max(1, min(RANGES, count // FEWEST_ROWS), -(-count // ROWS_PER_RANGE))
     reach = max(1, round(around * ranges))
 
     @F.pandas_udf("array<long>")

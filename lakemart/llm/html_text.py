@@ -87,10 +87,7 @@ class _Page(HTMLParser):
             self.dropping = len(self.stack)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        if tag in VOID_TAGS:
-            self.handle_starttag(tag, attrs)
-        else:  # the slash means nothing in HTML
-            self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def end_open(self, tags: set[str]) -> None:
         for depth in range(len(self.stack) - 1, -1, -1):
@@ -136,8 +133,8 @@ class _Page(HTMLParser):
         return path, score
 
     def text_at(self, path: str) -> str:
-        """All blocks inside elements of the path, in page order, one to a line."""
-        return "\n".join(text for text, _, around in self.blocks if any(x[2] == path for x in around))
+        """All blocks inside elements of the path, or of the whole page if it is empty, in page order, one to a line."""
+        return "\n".join(text for text, _, around in self.blocks if not path or any(x[2] == path for x in around))
 
 
 def best_container(html: str | None) -> tuple[str, float]:

@@ -11,7 +11,7 @@ class Memo(dict):
     Text keys longer than ``longest`` hardly ever repeat and aren't kept.
     """
 
-    def __init__(self, compute: Callable, entries: int = 300_000, longest: int = 40):
+    def __init__(self, compute: Callable, entries: int = 800_000, longest: int = 40):
         super().__init__()
         self.compute, self.entries, self.longest = compute, entries, longest
 

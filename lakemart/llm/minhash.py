@@ -129,11 +129,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     # First each document's likeliest partner and its first very similar one; then only what these links leave apart.
     first = pairs.groupBy("b").agg(F.array(F.max_by("a", "estimate"), F.min(F.when(F.col("estimate") >= 0.9, F.col("a")))).alias("a"))
     links = cut_lineage(confirmed(first.select(F.explode(F.array_compact(F.array_distinct("a"))).alias("a"), "b"), texts, length, percent))
-    known = components(links)
+    known = cut_lineage(components(links))
     part = lambda x: known.select(F.col("id").alias(x), F.col("component").alias(f"part_{x}"))
-    apart = (pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
-             .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")))
-    joined = components(links.union(confirmed(apart, texts, length, percent)))
-    labels = sets.join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    apart = cut_lineage(pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
+                        .withColumns({f"part_{x}": F.coalesce(f"part_{x}", x) for x in "ab"}).where("part_a <> part_b"))
+    between = confirmed(apart, texts, length, percent).join(apart, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    joined = components(between).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    labels = (sets.select("id", "digest").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+              .join(joined, "component", "left").select("digest", F.coalesce("whole", "component").alias("component_id")))
     return (found.join(labels, (found["digest"] == labels["digest"]) & found["id"].isNotNull() & (found["size"] > 0), "left")
             .select(found["id"].alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from lakemart.llm.memo import Memo
 from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
 
+#: Stretches of text whose ids a worker keeps, at most.
+KNOWN_CHUNKS = 1_500_000
 #: Windows that a partition keeps open.
 OPEN_WINDOWS = 64
 #: A document isn't cut to fill less room than this many tokens; that room is padded.
@@ -35,20 +36,46 @@ SMALLEST_CUT = 16
 MERGED_PARTITIONS = 256
 
 
-@lru_cache(maxsize=2)
-def _ids_by_chunk(tokenizer_json: bytes) -> Memo:
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
-    return Memo(lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+class ChunkTokenizer:
+    """Encodes whole texts for a tokenizer that drops white space.
 
+    Its tokens never reach over a space or a line break, so each stretch between them
+    is encoded on its own, and common ones only once.
+    """
 
-def tokenize(text: str, tokenizer_json: bytes) -> bytes:
-    """Ids as packed little-endian 32-bit integers, for a tokenizer that drops white space.
+    def __init__(self, tokenizer_json: bytes):
+        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        # Put between stretches, a special token lets many be encoded in one call.
+        self.mark = next(((i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special), None)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Ids as packed little-endian 32-bit integers."""
+        chunks = text.replace("\n", " ").split(" ")
+        new = list(set(chunks).difference(self.known))
+        if new:
+            if len(self.known) + len(new) > KNOWN_CHUNKS:
+                self.known.clear()
+                new = list(set(chunks))
+            self.known.update(zip(new, self.encode_each(new)))
+        return b"".join(map(self.known.__getitem__, chunks))
+
+    def encode_each(self, chunks: list[str]) -> list[bytes]:
+        if self.mark and not any(self.mark[1] in chunk for chunk in chunks):
+            ids = np.array(self._ids(self.mark[1].join(chunks)), "<u4")
+            ends = [*np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
+            packed = ids.tobytes()
+            return [packed[4 * start:4 * end] for start, end in zip([0, *(x + 1 for x in ends)], ends)]
+        return [np.array(self._ids(chunk), "<u4").tobytes() for chunk in chunks]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    Its tokens never reach over a space or a line break, so each stretch between
-    them is encoded on its own, and common words only once.
-    """
-    known = _ids_by_chunk(tokenizer_json)
-    return b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
+
+@lru_cache(maxsize=2)
+def chunk_tokenizer(tokenizer_json: bytes) -> ChunkTokenizer:
+    """A worker builds it once and keeps what it knows between tasks."""
+    return ChunkTokenizer(tokenizer_json)
 
 
 class Packer:
@@ -129,7 +156,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2
     names = schema.fieldNames()
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = Packer(size)
+        packer, encode = Packer(size), chunk_tokenizer(vocabulary.value).encode
         first = TaskContext.get().partitionId() << 33
         made = 0
 
@@ -146,7 +173,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2
         for batch in batches:
             out = []
             for doc, words in zip(batch["key"].astype(object), batch["text"]):
-                ids = tokenize(words or "", vocabulary.value) + end
+                ids = encode(words or "") + end
                 out += rows(packer.add((None if pd.isna(doc) else doc, ids), len(ids) // 4))
             yield pd.DataFrame(out, columns=names)
         yield pd.DataFrame(list(rows(packer.finish())), columns=names)

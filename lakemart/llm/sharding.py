@@ -26,11 +26,11 @@ def slot_bytes(records: DataFrame, slot: str = "slot", size: str = "size") -> Da
 
 
 def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None,
-                 slots: int = SLOTS, slack: float = 0.01) -> DataFrame:
+                 slots: int = SLOTS) -> DataFrame:
     """Map every slot to a shard so that the shards' bytes are near equal: ``slot, shard, bytes``.
 
     With a ``current`` map, a slot stays where it is as long as its shard exists and
-    isn't over the mean by more than ``slack``; only the others move. They go, largest
+    isn't over the mean; only its largest slots move then. They go, largest
     first, to whichever shard has the fewest bytes. The slots are folded in one row,
     which is bounded by their fixed number.
     """
@@ -43,10 +43,10 @@ def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None
         table = table.join(current.select("slot", F.col("shard").cast("int")), "slot", "left")
         table = table.withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")))
         mean = table.groupBy().agg((F.sum("bytes") / shards).alias("mean"))
-        held = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "slot").rowsBetween(Window.unboundedPreceding, 0))
+        held = F.sum("bytes").over(Window.partitionBy("shard").orderBy("bytes", "slot").rowsBetween(Window.unboundedPreceding, 0))
         table = (table.crossJoin(F.broadcast(mean))  # one row
                  .withColumn("held", held)
-                 .withColumn("shard", F.when(F.col("held") <= F.col("mean") * (1 + slack), F.col("shard"))).drop("mean", "held"))
+                 .withColumn("shard", F.when(F.col("held") <= F.col("mean"), F.col("shard"))).drop("mean", "held"))
     row = table.groupBy().agg(F.array_sort(F.collect_list(F.struct(
         F.col("shard").isNull().alias("moves"), (-F.col("bytes")).alias("order"), "slot", "shard", "bytes"))).alias("all"))
     empty = F.struct(F.array_repeat(F.lit(0).cast("long"), shards).alias("loads"),
@@ -79,8 +79,10 @@ def deal(records: DataFrame, slot_map: DataFrame, slot: str = "slot", order: tup
     """Add each record's ``shard`` and its ``place`` there, without gaps from 0.
 
     Places run through a shard's slots in turn, so that records are numbered slot by
-    slot, in ``order``, and no task gets a whole shard.
+    slot, in ``order``, and no task gets a whole shard. Columns that are named so
+    already are replaced.
     """
+    records = records.drop("shard", "place")
     counts = records.groupBy(slot).agg(F.count("*").alias("_records"))
     before = F.sum("_records").over(Window.partitionBy("shard").orderBy(slot).rowsBetween(Window.unboundedPreceding, -1))
     starts = (counts.join(F.broadcast(slot_map.select(F.col("slot").alias(slot), "shard")), slot)
