@@ -46,6 +46,12 @@ def reports() -> dict:
     return out
 
 
+def jdbc_splits(options: list[str]) -> dict[str, tuple[str, int, int, int]]:
+    """``table:column:lower:upper:partitions`` options by table."""
+    parts = [option.split(":") for option in options]
+    return {table: (column, int(lower), int(upper), int(count)) for table, column, lower, upper, count in parts}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lakemart")
     parser.add_argument("command", choices=["refresh", "extract", "curate", "publish", "report",
@@ -57,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--jdbc-url", help="read source tables from this database instead")
     parser.add_argument("--jdbc-option", action="append", default=[],
                         help="key=value JDBC connection property (user, password, driver, ...)")
+    parser.add_argument("--jdbc-split", action="append", default=[], metavar="TABLE:COLUMN:LOWER:UPPER:PARTITIONS",
+                        help="read a table in parallel ranges of a numeric column")
     parser.add_argument("--append", action="store_true", help="curate in append mode")
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
@@ -85,6 +93,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.jdbc_url:
             options = dict(item.split("=", 1) for item in args.jdbc_option)
             reader = stages.jdbc_source_reader(spark, args.jdbc_url, options,
+                                               splits=jdbc_splits(args.jdbc_split),
                                                source_names={"order_headers": "orders"})
         elif args.source:
             reader = stages.source_reader(spark, args.source)

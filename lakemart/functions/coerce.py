@@ -32,6 +32,10 @@ PLAIN_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # Text accepted as an infinite double.
 INFINITY_TEXT = r"^\s*[+-]?(?i)(inf|infinity)\s*$"
 
+# A full ISO date, optionally with a time of day and a zone, which is not applied.
+DATE_TIME_TEXT = (r"^\s*(\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d{1,9})?)?)?)"
+                  r"\s*(?:Z|UTC|[+-]\d{1,2}:?\d{2})?\s*$")
+
 _WIDE_DECIMAL = "decimal(38,18)"
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -102,6 +106,11 @@ def coerce_string(c: Column | str, null_text: str | None = None) -> Column:
     return value if null_text is None else F.coalesce(value, F.lit(null_text))
 
 
+def _wall_clock(text: Column) -> Column:
+    """The date and time as written, without any zone; NULL for all other text."""
+    return F.nullif(F.regexp_extract(text, DATE_TIME_TEXT, 1), F.lit("")).try_cast("timestamp_ntz")
+
+
 def coerce_date(c: Column | str, formats: Sequence[str] = (),
                 source_type: T.DataType | None = None) -> Column:
     """Parse ISO dates and date-times (time of day dropped), then each listed format."""
@@ -109,7 +118,7 @@ def coerce_date(c: Column | str, formats: Sequence[str] = (),
     if isinstance(source_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return col.cast("date")
     text = col.cast("string")
-    parsed = [text.try_cast("date")]
+    parsed = [_wall_clock(text).cast("date")]
     parsed += [F.try_to_timestamp(text, F.lit(fmt)).cast("date") for fmt in formats]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
@@ -121,7 +130,7 @@ def coerce_timestamp(c: Column | str, formats: Sequence[str] = (),
     if isinstance(source_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return col.cast("timestamp")
     text = col.cast("string")
-    parsed = [text.try_cast("timestamp")]
+    parsed = [_wall_clock(text).cast("timestamp")]
     parsed += [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 

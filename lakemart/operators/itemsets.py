@@ -7,6 +7,8 @@ of the same product collapse first.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +29,20 @@ def frequent_itemsets(lines: DataFrame, basket: str, item: str, min_support: flo
     mined in its own task. Columns: items (sorted), size, baskets, support.
     """
     pairs = basket_items(lines, basket, item)
-    # FP-growth passes over the baskets several times: build them once.
-    baskets = cut_lineage(pairs.groupBy("basket").agg(F.collect_list("item").alias("items")))
-    n = baskets.count()
-    if n == 0:
+    n = lines.select(basket).distinct().count()
+    # Items below the threshold are in no frequent set; the rest are few and make small baskets.
+    # Half an item is taken off, as the share may not be exact in binary.
+    items = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_support * n - 0.5).select("item")
+    baskets = cut_lineage(pairs.join(items, "item").groupBy("basket").agg(F.collect_list("item").alias("items")))
+    left = baskets.count()
+    if left == 0:
         return baskets.sparkSession.createDataFrame(
             [], "items array<string>, size int, baskets bigint, support double")
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0,
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (math.ceil(min_support * n) - 0.5) / left), minConfidence=1.0,
                      numPartitions=partitions).fit(baskets)
     sets = model.freqItemsets
-    # FP-growth keeps sets with count >= ceil(min_support * n): exactly the sets asked for.
+    # The share is taken of the baskets that are left, for the same count.
     return sets.select(F.array_sort("items").alias("items"), F.size("items").alias("size"),
                        F.col("freq").cast("bigint").alias("baskets"),
                        (F.col("freq") / F.lit(n)).alias("support"))

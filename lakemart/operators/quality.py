@@ -22,7 +22,7 @@ def header_mismatch(header: Sequence[str], schema: T.StructType) -> tuple[list[s
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference equals no parent value (text compares exactly)."""
     keys = parent.select(F.col(f"`{parent_column}`").alias("_parent_key")).where(
-        F.col("_parent_key").isNotNull()).distinct()
+        F.col("_parent_key").isNotNull())
     ref = F.col(f"`{column}`")
     return child.where(ref.isNotNull()).join(keys, ref == F.col("_parent_key"), "left_anti")
 
@@ -35,7 +35,9 @@ def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     (keys carried by two or more different whole rows). NULL equals NULL.
     Two partial-then-final aggregations; a hot key is collapsed map-side.
     """
-    whole = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    # A 256-bit digest stands for the whole row, however wide it is.
+    row = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
+    whole = df.groupBy(*[F.col(f"`{k}`") for k in keys], row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = whole.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(

@@ -1,50 +1,16 @@
 """Global ranking without funnelling the table through one task.
 
-``rank = 1 + number of rows with a strictly greater value``. Ties collapse
-first (one row per distinct value with its multiplicity), so a value shared by
-a third of the rows costs one row. When the distinct values are few enough for
-one task (checked by counting them) they are ranked with one window; otherwise
-they are cut into value ranges at approximate quantiles, each range is ranked
-in its own task, and a tiny table of per-range counts supplies the offsets.
+``rank = 1 + number of rows with a strictly greater value``. Ties collapse first
+(one row for each distinct value, with its multiplicity), so a value shared by a
+third of the rows costs one row. The distinct values are then ordered in ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.sources.workspace import cut_lineage
-
-# Distinct values ranked in a single task when there are at most this many.
-SINGLE_TASK_VALUES = 2_000_000
-
-
-def _greater_count(counts: DataFrame, value: str, buckets: int) -> DataFrame:
-    """For each distinct value: the number of input rows with a strictly greater value."""
-    n_values = counts.count()
-    if n_values <= SINGLE_TASK_VALUES:
-        w = Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(
-            Window.unboundedPreceding, -1)
-        return counts.withColumn("_greater", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.where(F.col(value).isNotNull()).select(
-        F.col(value).cast("double").alias("_v")).approxQuantile("_v", probs, 0.0005)
-    bounds = sorted(set(bounds))
-    edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    v = F.col(value).cast("double")
-    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
-        F.aggregate(edges, F.lit(0), lambda acc, x: acc + F.when(x < v, 1).otherwise(0)))
-    tagged = counts.withColumn("_b", bucket)
-    per_bucket = tagged.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_b", F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_above"))
-    within = Window.partitionBy("_b").orderBy(F.col(value).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    # ``offsets`` has one row per value range: its size is bounded by ``buckets``.
-    return (tagged.join(F.broadcast(offsets), "_b")
-            .withColumn("_greater", F.col("_above") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
-            .drop("_b", "_above"))
+from lakemart.operators.windows import global_positions
 
 
 def rank_descending(df: DataFrame, value: str, rank_col: str = "rank",
@@ -53,9 +19,8 @@ def rank_descending(df: DataFrame, value: str, rank_col: str = "rank",
 
     Equal values share a rank and the next rank skips (1, 1, 3). NULL ranks last.
     """
-    spark = df.sparkSession
-    n_buckets = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = cut_lineage(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
-    ranked = _greater_count(counts, value, n_buckets).select(
-        F.col(value).alias("_value"), (F.col("_greater") + 1).cast("bigint").alias(rank_col))
-    return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner").drop("_value"))
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = global_positions(counts, value, descending=True, value="_n", running="_upto", buckets=buckets)
+    ranked = ordered.select(F.col(value).alias("_value"),
+                            (F.col("_upto") - F.col("_n") + 1).cast("bigint").alias(rank_col))
+    return df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner").drop("_value")

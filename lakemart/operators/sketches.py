@@ -1,64 +1,24 @@
-"""Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
-
-Distinct counts use HyperLogLog++ and quantiles Spark's Greenwald-Khanna
-percentile sketch, both built into Spark SQL and merged map-side. Heavy
-hitters use a Misra-Gries summary: each partition keeps at most ``capacity``
-counters while it reads its rows in Arrow batches, and the summaries merge in
-one small aggregation (merging Misra-Gries summaries keeps their error bound).
-"""
+"""Heavy hitters in bounded memory, by Spark's own frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _partition_summary(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts(dropna=False)
-            summary = _shrink(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float, rel_error: float = 0.025) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float, tracked: int = 10_000) -> DataFrame:
     """Items on at least ``share`` of the rows, with estimated counts.
 
-    Counters: ``capacity = ceil(1 / (rel_error * share))``, so a summary count
-    undercounts by at most ``b = rel_error * share * N``. Every item with true
-    share >= ``share`` is returned; an item is returned only if its summary
-    count reaches ``share * N - b``, so no item under half the share appears.
-    The estimate is the summary count plus ``b / 2``, within ``b / 2`` of the
-    truth: about 1.3% for every returned item at the default ``rel_error``.
-    Columns: the item (named as ``column``) and ``approx_count``.
+    The sketch keeps ``tracked`` counters and is merged from partial ones. An estimate is
+    off by about ``3 / tracked`` of all rows at most, so no such item is missed, and items
+    just below the share may appear. Columns: the item (named as ``column``) and
+    ``approx_count``.
     """
-    capacity = int(math.ceil(1.0 / (rel_error * share)))
-    n = df.count()
-    item_type = df.schema[column].dataType.simpleString()
-    partial = df.select(column).mapInPandas(_partition_summary(column, capacity),
-                                            f"item {item_type}, count bigint")
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
-    # Merging summaries: subtract the (capacity+1)-th largest merged count.
-    kth = merged.orderBy(F.col("count").desc()).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("k"), F.min("count").alias("c")).first()
-    cut = kth["c"] if kth["k"] > capacity else 0
-    floor = (1 - rel_error) * share * n
-    return (merged.select(F.col("item").alias(column), (F.col("count") - F.lit(cut)).alias("c"))
-            .where(F.col("c") >= F.lit(floor))
-            .select(column, (F.col("c") + F.lit(rel_error * share * n / 2)).cast("double")
-                    .alias("approx_count")))
+    slack = 3 / tracked
+    items = math.ceil(1 / max(share - slack, slack))
+    summary = df.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(`{column}`, {items}, {tracked})").alias("top"))
+    return (summary.select("rows", F.inline("top").alias("item", "count"))
+            .where(F.col("count") >= (share - slack) * F.col("rows"))
+            .select(F.col("item").alias(column), F.col("count").cast("double").alias("approx_count")))

@@ -3,10 +3,9 @@
 A window with no partition, or a partition holding a third of the table, runs
 in a single task. These operators split the ordering instead:
 
-* :func:`global_positions` numbers rows (and sums a value) in one total order.
-  Small inputs (checked by counting) use one window; large ones are cut into
-  value ranges at approximate quantiles, each range is ordered in its own
-  task, and a tiny table of per-range totals supplies the offsets.
+* :func:`global_positions` numbers rows (and sums a value) in one total order:
+  rows are range-partitioned on the whole order, tie-breaks included, numbered
+  inside each partition and offset by the totals of the partitions before it.
 * :func:`running_total` is a per-group cumulative sum whose group is split by a
   coarse key that follows the order (a month for a date order), so one hot
   group is spread over many tasks.
@@ -24,10 +23,6 @@ from pyspark.sql import functions as F
 
 from lakemart.sources.workspace import cut_lineage
 
-# Rows ordered in a single task when there are at most this many.
-SINGLE_TASK_ROWS = 2_000_000
-
-
 def global_positions(df: DataFrame, primary: str, *, descending: bool, tiebreak: Sequence[str] = (),
                      nulls_last: bool = True, value: str | None = None,
                      position: str = "position", running: str = "running",
@@ -38,31 +33,15 @@ def global_positions(df: DataFrame, primary: str, *, descending: bool, tiebreak:
     ``primary`` must be numeric; ``tiebreak`` columns sort ascending and must
     make the order total for positions to be unique.
     """
-    spark = df.sparkSession
     p = F.col(primary)
     p_order = p.desc_nulls_last() if descending and nulls_last else (
         p.desc_nulls_first() if descending else (p.asc_nulls_last() if nulls_last else p.asc_nulls_first()))
     order = [p_order] + [F.col(c).asc() for c in tiebreak]
-    base = cut_lineage(df)
     val = F.col(value) if value else F.lit(0)
-    upto = Window.unboundedPreceding, Window.currentRow
-
-    if base.count() <= SINGLE_TASK_ROWS:
-        w = Window.orderBy(*order).rowsBetween(*upto)
-        out = base.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return out.withColumn(running, F.sum(val).over(w)) if value else out
-
-    n_buckets = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(base.where(p.isNotNull()).select(p.cast("double").alias("_v"))
-                        .approxQuantile("_v", probs, 0.0005)))
-    edges = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    v = p.cast("double")
-    rank_of = F.aggregate(edges, F.lit(0), lambda acc, x: acc + F.when(x < v, 1).otherwise(0))
-    # Bucket numbers grow in the output order; NULLs get their own first or last bucket.
-    ordered_bucket = (F.lit(len(bounds)) - rank_of) if descending else rank_of
-    null_bucket = F.lit(len(bounds) + 1) if nulls_last else F.lit(-1)
-    tagged = base.withColumn("_b", F.when(p.isNull(), null_bucket).otherwise(ordered_bucket))
+    base = cut_lineage(df)  # the ranges are sampled first, then the rows are read again
+    ranged = base.repartitionByRange(buckets, *order) if buckets else base.repartitionByRange(*order)
+    # The number of a range is kept with its rows, as later steps deal them anew.
+    tagged = cut_lineage(ranged.withColumn("_b", F.spark_partition_id()))
     totals = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"), F.sum(val).alias("_bs"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -70,12 +49,12 @@ def global_positions(df: DataFrame, primary: str, *, descending: bool, tiebreak:
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_off_s"))
     within = Window.partitionBy("_b").orderBy(*order)
-    # ``offsets`` holds one row per value range, so its size is bounded by the range count.
+    # ``offsets`` holds one row for each partition.
     out = (tagged.join(F.broadcast(offsets), "_b")
            .withColumn(position, (F.col("_off_n") + F.row_number().over(within)).cast("bigint")))
     if value:
         out = out.withColumn(running, F.col("_off_s") + F.coalesce(
-            F.sum(val).over(within.rowsBetween(*upto)), F.lit(0)))
+            F.sum(val).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0)))
     return out.drop("_b", "_off_n", "_off_s")
 
 
@@ -103,42 +82,24 @@ def running_total(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
 
 
 def grouped_median(df: DataFrame, group_by: Sequence[str], value: str, out: str = "median",
-                   count_out: str | None = None, ranges: int = 32) -> DataFrame:
+                   count_out: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
     NULL values are ignored. Returns one row per group with ``out`` (and the
     group's count as ``count_out`` when given).
 
-    Each distinct value is counted once, and cumulative counts are walked in
-    value order. When some group has more distinct values than one task
-    should order (checked with one small aggregate), values are cut into
-    ``ranges`` value ranges at approximate quantiles of the whole column; each
-    group's ranges are then ordered in separate tasks and offset by the counts
-    of the ranges before them.
+    Each distinct value is counted once, and cumulative counts are walked in value
+    order. A group's values are cut by magnitude (eight pieces for each doubling),
+    ordered piece by piece and offset by the counts of the pieces before.
     """
     keys = list(group_by)
     v = F.col(value)
     present = df.where(v.isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"),
-                                       F.count(F.lit(1)).alias("_distinct"))
-    largest = totals.agg(F.max("_distinct")).first()[0] or 0
-    if largest <= SINGLE_TASK_ROWS:
-        # Every group's distinct values fit one task: one ordered window per group.
-        w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        cum = counts.withColumn("_cum", F.sum("_n").over(w)).join(
-            totals.select(*keys, "_total"), keys)
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        edges = sorted(set(counts.select(v.cast("double").alias("_v"))
-                           .approxQuantile("_v", probs, 0.01)))
-        grid = F.array(*[F.lit(e) for e in edges])
-        as_double = v.cast("double")
-        tagged = counts.withColumn(
-            "_range", F.aggregate(grid, F.lit(0), lambda acc, x: acc + F.when(x < as_double, 1)
-                                  .otherwise(0)))
-        cum = running_total(tagged, keys, [value], "_n", "_cum", coarse=F.col("_range")).join(
-            totals.select(*keys, "_total"), keys)
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    size = v.cast("double")
+    magnitude = F.signum(size) * F.floor(F.log2(F.abs(size) + 1) * 8)
+    cum = running_total(counts, keys, [value], "_n", "_cum", coarse=magnitude).join(totals, keys)
     lo_idx = F.floor((F.col("_total") + 1) / 2)
     hi_idx = F.floor(F.col("_total") / 2) + 1
     start = F.col("_cum") - F.col("_n") + 1

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import days_between, line_revenue, money, month_bucket
 from lakemart.operators.windows import global_positions, running_total
 from lakemart.sources.tables import read_source
+from lakemart.sources.workspace import cut_lineage
 
 
 def _dbl(c):
@@ -367,10 +368,8 @@ def inventory_cover(products: DataFrame, orderdetails: DataFrame,
                  .where((F.col("orderDate") >= F.lit(start)) & (F.col("orderDate") <= F.lit(end))
                         & (F.col("status") != F.lit("Cancelled")))
                  .groupBy("orderNumber").agg(F.count(F.lit(1)).alias("_copies")))
-    per_order_code = orderdetails.groupBy("orderNumber", "productCode").agg(
-        F.sum(F.col("quantityOrdered").cast("bigint")).alias("_q"))
-    units = (per_order_code.join(in_window, "orderNumber")
-             .groupBy("productCode").agg(F.sum(F.col("_q") * F.col("_copies")).alias("_units")))
+    units = (orderdetails.join(in_window, "orderNumber").groupBy("productCode")
+             .agg(F.sum(F.col("quantityOrdered").cast("bigint") * F.col("_copies")).alias("_units")))
     catalog = products.select("productCode", "productName", "quantityInStock").distinct()
     avg = F.coalesce(F.col("_units"), F.lit(0)) / 12.0
     return (catalog.join(units, "productCode", "left")
@@ -398,14 +397,14 @@ FROM catalog c LEFT JOIN units u ON c.productCode = u.productCode
 
 def sales_cube(orderdetails: DataFrame, order_headers: DataFrame, customers: DataFrame,
                products: DataFrame) -> DataFrame:
-    per_code = orderdetails.groupBy("orderNumber", "productCode").agg(
-        F.sum(line_revenue("quantityOrdered", "priceEach")).alias("_rev"))
-    by_line = (per_code.join(products.select("productCode", "productLine"), "productCode")
-               .groupBy("orderNumber", "productLine").agg(F.sum("_rev").alias("_rev")))
+    by_line = (orderdetails.join(products.select("productCode", "productLine"), "productCode")
+               .select("orderNumber", "productLine", line_revenue("quantityOrdered", "priceEach").alias("_rev")))
     orders = order_headers.select("orderNumber", "customerNumber",
                                   F.year("orderDate").alias("order_year"))
     facts = (by_line.join(orders, "orderNumber")
-             .join(customers.select("customerNumber", "country"), "customerNumber"))
+             .join(customers.select("customerNumber", "country"), "customerNumber")
+             # few rows are left before each is copied for every subtotal
+             .groupBy("country", "productLine", "order_year").agg(F.sum("_rev").alias("_rev")))
     cube = facts.cube("country", "productLine", "order_year").agg(
         F.sum("_rev").alias("_rev"),
         F.grouping("country").alias("_gc"), F.grouping("productLine").alias("_gl"),
@@ -542,7 +541,7 @@ def revenue_moving_average(payments: DataFrame) -> DataFrame:
         "_month", F.coalesce("_rev", F.lit(0).cast("decimal(18,2)")).alias("_rev"))
     w = Window.orderBy("_month").rowsBetween(-2, 0)
     return filled.select(month_bucket("_month").alias("year_month"), _dbl("_rev").alias("revenue"),
-                         (F.sum("_rev").over(w) / F.count(F.lit(1)).over(w)).cast("double")
+                         (F.sum("_rev").over(w).cast("double") / F.count(F.lit(1)).over(w))
                          .alias("moving_avg_3"))
 
 
@@ -669,13 +668,11 @@ def product_line_mix_by_country(orderdetails: DataFrame, order_headers: DataFram
     products; unmatched rows drop. ``mix_index`` above 1 means the line sells
     better in that country than overall.
     """
-    per_code = orderdetails.groupBy("orderNumber", "productCode").agg(
-        F.sum(line_revenue("quantityOrdered", "priceEach")).alias("_rev"))
-    by_line = (per_code.join(products.select("productCode", "productLine"), "productCode")
-               .groupBy("orderNumber", "productLine").agg(F.sum("_rev").alias("_rev")))
+    by_line = (orderdetails.join(products.select("productCode", "productLine"), "productCode")
+               .select("orderNumber", "productLine", line_revenue("quantityOrdered", "priceEach").alias("_rev")))
     facts = (by_line.join(order_headers.select("orderNumber", "customerNumber"), "orderNumber")
              .join(customers.select("customerNumber", "country"), "customerNumber"))
-    cells = facts.groupBy("country", "productLine").agg(F.sum("_rev").alias("_rev"))
+    cells = cut_lineage(facts.groupBy("country", "productLine").agg(F.sum("_rev").alias("_rev")))
     country = cells.groupBy("country").agg(F.sum("_rev").alias("_country"))
     line = cells.groupBy("productLine").agg(F.sum("_rev").alias("_line"))
     total = cells.agg(F.sum("_rev")).first()[0]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart import schemas
@@ -52,27 +52,23 @@ def referential_integrity_report(spark: SparkSession, table: Callable[[str], Dat
                                  parallel_jobs: int = 4) -> DataFrame:
     """Per declared reference: child rows, NULL references and orphans; orphans are quarantined.
 
-    Orphan rows are written unchanged to ``<quarantine_dir>/<relation>``. The
-    child's row and NULL counts are observed while that write scans it, and the
-    orphan count is read from the written files' footers, so each child table is
-    scanned once. The relations are independent Spark jobs and are submitted
+    Orphan rows are written unchanged to ``<quarantine_dir>/<relation>``, and their
+    count is read from the written files' footers. The relations are independent Spark jobs and are submitted
     ``parallel_jobs`` at a time.
     """
-    def check(i: int, reference: tuple[str, str, str, str]) -> tuple:
+    def check(reference: tuple[str, str, str, str]) -> tuple:
         child, column, parent, parent_column = reference
         name = relation_name(child, column, parent, parent_column)
-        seen = Observation(f"refs_{i}")
-        child_df = table(child).observe(
-            seen, F.count(F.lit(1)).alias("child_rows"),
-            F.count(F.when(F.col(f"`{column}`").isNull(), 1)).alias("null_rows"))
+        rows = table(child)
         folder = join_path(quarantine_dir, name)
-        write_parquet(orphan_rows(child_df, column, table(parent), parent_column), folder)
-        counts = seen.get
+        write_parquet(orphan_rows(rows, column, table(parent), parent_column), folder)
+        counts = rows.agg(F.count(F.lit(1)).alias("child_rows"),
+                          F.count(F.when(F.col(f"`{column}`").isNull(), 1)).alias("null_rows")).first()
         return (name, int(counts["child_rows"]), int(counts["null_rows"]),
                 read_parquet(spark, folder).count())
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        rows = list(pool.map(check, range(len(references)), references))
+        rows = list(pool.map(check, references))
     return spark.createDataFrame(
         rows, "relation string, child_rows bigint, null_rows bigint, orphan_rows bigint")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import days_between, money, month_bucket
@@ -39,16 +39,18 @@ def stratified_sample(df: DataFrame, column: str, fractions: dict, default: floa
                       seed: int) -> DataFrame:
     """Keep each row independently with its stratum's fraction, repeatably for a seed.
 
-    A row's draw is a hash of the seed and the row's place in its source file
-    (file path and row index), so repeated rows draw separately and the
-    result does not depend on how Spark partitions the scan.
+    A row's draw is a hash of the seed, its content and its number among equal rows,
+    so repeated rows draw separately and a copy of the table gives the same sample.
     """
     frac = F.lit(default)
     for value, f in fractions.items():
         frac = F.when(F.col(column) == F.lit(value), F.lit(f)).otherwise(frac)
-    draw = (F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    rows = df.withColumn("_row", content)
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    draw = (F.xxhash64(F.lit(seed), "_row", "_copy")
             .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
-    return df.where(draw < frac).select(*df.columns)
+    return rows.where(draw < frac).select(*df.columns)
 
 
 def stratified_order_sample(order_headers: DataFrame, seed: int = 42) -> DataFrame:

@@ -15,6 +15,8 @@ the k segment means (k rows) reach the Spark driver.
 
 from __future__ import annotations
 
+import math
+
 import datetime as dt
 
 from pyspark.ml import Pipeline
@@ -68,8 +70,7 @@ def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     return best
 
 
-def customer_segments(payments: DataFrame, k: int = 5, seed: int = 7,
-                      max_rounds: int = 100) -> DataFrame:
+def customer_segments(payments: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Assign each paying customer to one of ``k`` segments.
 
     Spark ML k-means seeds the segments; Lloyd rounds then continue until no
@@ -80,17 +81,16 @@ def customer_segments(payments: DataFrame, k: int = 5, seed: int = 7,
     vec = VectorAssembler(inputCols=["r", "f", "m"], outputCol="v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=0.0).fit(vec)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    assigned = cut_lineage(feats.withColumn("segment", _nearest(centres)))
-    for _ in range(max_rounds):
+    while True:  # distances only shrink, so this ends
         means = {r.segment: (r.r, r.f, r.m) for r in
-                 assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in "rfm"]).collect()}
-        centres = [means.get(i, centres[i]) for i in range(k)]
-        moved = assigned.withColumn("_next", _nearest(centres))
-        moved = cut_lineage(moved)
-        if moved.where(F.col("_next") != F.col("segment")).limit(1).count() == 0:
+                 feats.groupBy(_nearest(centres).alias("segment")).agg(*[F.avg(c).alias(c) for c in "rfm"]).collect()}
+        moved = [means.get(i, centres[i]) for i in range(k)]
+        # Sums of doubles differ in their last digits from run to run.
+        if all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for x, y in zip(centres, moved) for a, b in zip(x, y)):
             break
-        assigned = moved.select("customerNumber", "r", "f", "m", F.col("_next").alias("segment"))
-    return assigned.select("customerNumber", F.col("segment").cast("int").alias("segment"))
+        centres = moved
+    return feats.select("customerNumber", _nearest(centres).cast("int").alias("segment"))
+
 
 
 # Customer lifetime value forecast ----------------------------------------------------------------
@@ -179,7 +179,7 @@ def late_shipment_features(order_headers: DataFrame, orderdetails: DataFrame,
         F.sum(line_revenue("quantityOrdered", "priceEach")).cast("double").alias("value"))
     cust = customers.groupBy("customerNumber").agg(
         F.max(F.col("creditLimit").cast("double")).alias("credit_limit"),
-        F.first("country", ignorenulls=True).alias("country"))
+        F.max(F.upper(F.trim("country"))).alias("country"))
     return (orders.join(lines, "orderNumber", "left").join(cust, "customerNumber", "left")
             .select("orderNumber", F.col("late").cast("double").alias("label"),
                     days_between("requiredDate", "orderDate").cast("double").alias("lead_days"),
@@ -191,9 +191,11 @@ def late_shipment_features(order_headers: DataFrame, orderdetails: DataFrame,
                     F.coalesce("units", F.lit(0.0)).alias("units"),
                     F.coalesce("value", F.lit(0.0)).alias("value"),
                     F.coalesce("credit_limit", F.lit(-1.0)).alias("credit_limit"),
-                    F.coalesce("country", F.lit("?")).alias("country")))
+                    # However many spellings there are, trees see this many groups.
+                    F.pmod(F.xxhash64("country"), F.lit(COUNTRY_GROUPS)).cast("string").alias("country")))
 
 
+COUNTRY_GROUPS = 48
 LATE_FEATURES = ["lead_days", "month", "weekday", "year", "day", "n_lines", "units", "value",
                  "credit_limit", "country_ix"]
 
@@ -218,38 +220,29 @@ def late_shipment_model(order_headers: DataFrame, orderdetails: DataFrame, custo
 def monthly_line_units(orderdetails: DataFrame, order_headers: DataFrame,
                        products: DataFrame) -> DataFrame:
     """Units per product line and month over non-cancelled orders, rows as stored."""
-    per_order_code = orderdetails.groupBy("orderNumber", "productCode").agg(
-        F.sum(F.col("quantityOrdered").cast("bigint")).alias("_q"))
     orders = (order_headers.where(F.col("status") != "Cancelled")
               .select("orderNumber", F.trunc("orderDate", "month").alias("month")))
     lines = products.select("productCode", "productLine")
-    return (per_order_code.join(orders, "orderNumber").join(lines, "productCode")
-            .groupBy("productLine", "month").agg(F.sum("_q").alias("units")))
+    return (orderdetails.join(orders, "orderNumber").join(lines, "productCode")
+            .groupBy("productLine", "month").agg(F.sum(F.col("quantityOrdered").cast("bigint")).alias("units")))
 
 
 def product_demand_forecast(orderdetails: DataFrame, order_headers: DataFrame,
-                            products: DataFrame, year: int = 2025,
-                            history_years: int = 3) -> DataFrame:
+                            products: DataFrame, year: int = 2025) -> DataFrame:
     """Monthly units per product line for ``year``, trained on the years before it.
 
-    Each line's yearly level is projected one year on its last yearly change;
-    each month gets the line's average share of its year over the last
-    ``history_years`` years.
+    Each line's yearly level follows the straight line through all its years, and each
+    month gets the line's average share of its year.
     """
     units = monthly_line_units(orderdetails, order_headers, products).where(
         F.year("month") < year)
     per_year = units.groupBy("productLine", F.year("month").alias("y")).agg(
         F.sum("units").alias("level"))
-    last, prev = year - 1, year - 2
-    levels = per_year.groupBy("productLine").agg(
-        F.sum(F.when(F.col("y") == last, F.col("level"))).alias("_l1"),
-        F.sum(F.when(F.col("y") == prev, F.col("level"))).alias("_l2"))
-    projected = levels.select("productLine", F.greatest(
-        F.coalesce("_l1", F.lit(0)) + (F.coalesce("_l1", F.lit(0)) - F.coalesce("_l2", "_l1",
-                                                                                 F.lit(0))),
-        F.lit(0)).cast("double").alias("_level"))
+    ahead = F.col("y") - F.lit(year)  # so that the line's intercept is the wanted year's level
+    projected = per_year.groupBy("productLine").agg(F.greatest(
+        F.coalesce(F.regr_intercept("level", ahead), F.avg("level")), F.lit(0.0)).alias("_level"))
     yearly = per_year.select(F.col("productLine").alias("_pl"), F.col("y").alias("_y"), "level")
-    recent = (units.where(F.year("month") >= year - history_years)
+    recent = (units
               .join(yearly, (F.col("productLine") == F.col("_pl"))
                     & (F.year("month") == F.col("_y")))
               .select("productLine", F.month("month").alias("m"),

@@ -36,7 +36,7 @@ from lakemart.sources.catalog import (
 )
 from lakemart.sources.curated import read_parquet, write_mart, write_parquet
 from lakemart.sources.jdbc import read_jdbc
-from lakemart.sources.landing import read_landing, write_landing
+from lakemart.sources.landing import empty_landing, read_landing, write_landing
 from lakemart.sources.tables import join_path, read_source
 from lakemart.sources.workspace import new_run_dir
 
@@ -91,15 +91,17 @@ def _parquet_rows(spark: SparkSession, path: str) -> int:
 # Extract -------------------------------------------------------------------------------
 
 def extract(spark: SparkSession, lake: Lake, read_table: Callable[[str], DataFrame],
-            tables: Sequence[str] = schemas.SOURCE_TABLES) -> list[tuple]:
+            tables: Sequence[str] = schemas.SOURCE_TABLES, parallel_jobs: int = 4) -> list[tuple]:
     """Land each table as CSV text, replacing the previous snapshot.
 
-    Every table is tried; failures are collected and raised together at the
-    end as :class:`ExtractError`. Returns (table_name, rows_landed, status).
+    The tables are independent Spark jobs, ``parallel_jobs`` at a time. Every table is
+    tried; a failed one's earlier snapshot is emptied, so that it can't be curated, and
+    failures are raised together at the end as :class:`ExtractError`. Returns
+    (table_name, rows_landed, status).
     """
-    report: list[tuple] = []
     failures: dict[str, str] = {}
-    for table in tables:
+
+    def land(table: str) -> tuple:
         name = schemas.zone_name(table)
         try:
             df = read_table(table)
@@ -108,10 +110,14 @@ def extract(spark: SparkSession, lake: Lake, read_table: Callable[[str], DataFra
                           lake.landing_path(table),
                           records_per_file=schemas.LANDING_RECORDS_PER_FILE.get(
                               table, schemas.DEFAULT_RECORDS_PER_FILE))
-            report.append((name, int(observed.get["rows"]), "ok"))
+            return name, int(observed.get["rows"]), "ok"
         except Exception as exc:  # each table is independent; report and go on
             failures[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-            report.append((name, None, "failed"))
+            empty_landing(spark, lake.landing_path(table))
+            return name, None, "failed"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        report = list(pool.map(land, tables))
     if failures:
         raise ExtractError(failures, report)
     return report
@@ -161,7 +167,8 @@ def curate_table(spark: SparkSession, lake: Lake, table: str, *, source: str = D
     write_parquet(stamped, path, mode=mode, partition_by=partition_by)
     if register:
         ensure_database(spark, lake.curated_db, lake.database_path(lake.curated_db))
-        register_table(spark, lake.curated_db, schemas.zone_name(table), path, stamped.schema)
+        register_table(spark, lake.curated_db, schemas.zone_name(table), path, stamped.schema,
+                       append=mode == "append")
     return (schemas.zone_name(table), int(rows_in.get["n"]), int(rows_out.get["n"]))
 
 

@@ -36,23 +36,22 @@ def qualified(database: str, table: str) -> str:
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str,
-                   schema: T.StructType) -> None:
+                   schema: T.StructType, append: bool = False) -> None:
     """Register a Parquet folder as ``database.table``, or bring an existing entry up to date.
 
-    A new entry takes ``schema``. An existing entry gains any columns of
-    ``schema`` it lacks, at the end of its list, and points at ``path``; a
-    table is never registered twice.
+    The entry has the columns of ``schema``: those it knew keep their order, new ones
+    come last, and absent ones go. With ``append``, older files still hold the columns
+    that ``schema`` lacks, so these stay. Data is never deleted.
     """
     name = qualified(database, table)
-    if not spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet "
-                  f"LOCATION {_quote_text(path)}")
-    else:
-        existing = {c.name for c in spark.catalog.listColumns(f"{database}.{table}")}
-        added = T.StructType([f for f in schema.fields if f.name not in existing])
-        if added.fields:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_ddl(added)})")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote_text(path)}")
+    known = spark.table(name).schema.fields if spark.catalog.tableExists(f"{database}.{table}") else []
+    now = {f.name: f for f in schema.fields}
+    wanted = [now.pop(f.name, f) for f in known if append or f.name in now] + list(now.values())
+    if known and [(f.name, f.dataType) for f in wanted] != [(f.name, f.dataType) for f in known]:
+        spark.sql(f"DROP TABLE {name}")  # the entry alone: the table is external
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column_ddl(T.StructType(wanted))}) USING parquet "
+              f"LOCATION {_quote_text(path)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote_text(path)}")
     spark.sql(f"REFRESH TABLE {name}")
 
 

@@ -12,8 +12,11 @@ and small enough, and never funnels a table into one file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart import schemas
+
 # Options that make Spark's CSV writer lossless for text.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -43,11 +46,9 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-DEFAULT_RECORDS_PER_FILE = 500_000
-
 
 def write_landing(df: DataFrame, path: str, mode: str = "overwrite",
-                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
+                  records_per_file: int = schemas.DEFAULT_RECORDS_PER_FILE) -> None:
     """Write ``df`` as headered CSV part files under ``path``, replacing what was there."""
     (df.write.mode(mode)
        .options(**CSV_WRITE_OPTIONS)
@@ -55,6 +56,15 @@ def write_landing(df: DataFrame, path: str, mode: str = "overwrite",
        .csv(path))
 
 
+def empty_landing(spark: SparkSession, path: str) -> None:
+    """Replace an earlier snapshot by one without header and rows, which no reader accepts as a table."""
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return  # nothing has landed there
+    spark.createDataFrame([], "value string").write.mode("overwrite").text(path)
+
+
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing folder (or a single CSV file) with every column as text."""
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)

@@ -51,23 +51,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return join_path(shared_dir(spark), "runs", f"{label}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    try:
-        shared_dir(spark)
-        return True
-    except WorkspaceNotConfigured:
-        return False
-
-
 def cut_lineage(df):
     """Materialise ``df`` in the shared folder and return a DataFrame reading it back.
 
     Used before a DataFrame is reused by several actions, or inside iterative
-    jobs, so a lost executor does not force recomputing a long plan. Without a
-    shared folder the plan is returned unchanged and recomputed when reused.
+    jobs, so a lost executor does not force recomputing a long plan. Raises
+    :class:`WorkspaceNotConfigured` if the session names no shared folder.
     """
-    spark = df.sparkSession
-    if not has_shared_dir(spark):
-        return df
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -42,12 +42,11 @@ def test_ranking_ties_share_rank_and_skip(spark):
         (1, "D", 1), (2, "A", 2), (3, "B", 2)]
 
 
-def test_rank_spread_over_value_ranges_matches_single_task(spark, monkeypatch):
+def test_rank_spread_over_ranges_matches_one_range(spark):
     from lakemart.operators import ranking
 
     df = spark.range(0, 5000).select((F.col("id") % 977).cast("decimal(12,2)").alias("v"))
-    single = {(r.v, r.rank) for r in ranking.rank_descending(df, "v").collect()}
-    monkeypatch.setattr(ranking, "SINGLE_TASK_VALUES", 10)
+    single = {(r.v, r.rank) for r in ranking.rank_descending(df, "v", buckets=1).collect()}
     spread = {(r.v, r.rank) for r in ranking.rank_descending(df, "v", buckets=7).collect()}
     assert single == spread
     # 5000 rows over 977 values: the top value 976 occurs 5 times, so rank 1 then rank 6.
@@ -55,10 +54,9 @@ def test_rank_spread_over_value_ranges_matches_single_task(spark, monkeypatch):
     assert ranks[:2] == [1, 6]
 
 
-def test_rank_with_nulls_ranks_them_last(spark, monkeypatch):
+def test_rank_with_nulls_ranks_them_last(spark):
     from lakemart.operators import ranking
 
     df = spark.createDataFrame([(1, 5), (2, None), (3, 7), (4, 5), (5, None)], "k int, v int")
-    monkeypatch.setattr(ranking, "SINGLE_TASK_VALUES", 1)
     got = {r.k: r.rank for r in ranking.rank_descending(df, "v", buckets=3).collect()}
     assert got == {3: 1, 1: 2, 4: 2, 2: 4, 5: 4}

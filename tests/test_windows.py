@@ -13,22 +13,23 @@ def _rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_global_positions_split_matches_single_window(spark, monkeypatch):
+def test_global_positions_match_a_plain_window_and_split_ties(spark):
+    # Half of the rows share one value.
     df = spark.range(0, 3000).select(
         F.col("id").alias("k"),
-        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") * 7919) % 101).alias("v"))
-    single = windows.global_positions(df, "v", descending=True, tiebreak=["k"], value="v")
-    monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 10)
-    split = windows.global_positions(df, "v", descending=True, tiebreak=["k"], value="v",
-                                     buckets=6)
-    assert _rows(single, "k", "position", "running") == _rows(split, "k", "position", "running")
-    top = sorted(_rows(split, "position", "v"))[0]
-    assert top == (1, 100)
-
-
-def test_global_positions_ascending_nulls_last(spark, monkeypatch):
+        F.when(F.col("id") % 11 == 0, None).when(F.col("id") % 2 == 0, 50)
+        .otherwise((F.col("id") * 7919) % 101).alias("v"))
+    order = Window.orderBy(F.desc_nulls_last("v"), "k")
+    plain = df.withColumn("position", F.row_number().over(order)).withColumn(
+        "running", F.sum("v").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    split = windows.global_positions(df, "v", descending=True, tiebreak=["k"], value="v", buckets=6)
+    assert _rows(plain, "k", "position", "running") == _rows(split, "k", "position", "running")
+    ranges = df.repartitionByRange(6, F.desc_nulls_last("v"), "k").where("v = 50").groupBy(F.spark_partition_id()).count()
+    assert ranges.count() > 1
+
+
+def test_global_positions_ascending_nulls_last(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, 1), (4, 5), (5, None)], "k int, v int")
-    monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 1)
     out = windows.global_positions(df, "v", descending=False, tiebreak=["k"], buckets=3)
     assert _rows(out, "position", "k") == [(1, 3), (2, 2), (3, 4), (4, 1), (5, 5)]
 
@@ -53,13 +54,10 @@ def test_grouped_median_even_and_odd_counts(spark):
     assert got == {"a": (3.0, 4), "b": (4.0, 3)}
 
 
-def test_grouped_median_of_a_hot_group_matches_sorting(spark, monkeypatch):
-    monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 100)
-    # group "hot" holds most rows; amounts repeat and spread over many ranges
-    rows = [("hot", (i * 7919) % 1000 / 4) for i in range(6001)] + [("cold", 1.0), ("cold", 2.0)]
+def test_grouped_median_of_a_hot_group_matches_sorting(spark):
+    # group "hot" holds most rows; amounts repeat, take both signs and spread over many pieces
+    rows = [("hot", (i * 7919) % 1000 / 4 - 60) for i in range(6001)] + [("cold", 1.0), ("cold", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in windows.grouped_median(df, ["g"], "v", ranges=8).collect()}
+    got = {r.g: r.median for r in windows.grouped_median(df, ["g"], "v").collect()}
     values = sorted(v for g, v in rows if g == "hot")
     assert got == {"hot": values[3000], "cold": 1.5}
-    monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 10**9)
-    assert {r.g: r.median for r in windows.grouped_median(df, ["g"], "v").collect()} == got
