@@ -27,7 +27,7 @@ from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
 
 #: Stretches of text whose ids a worker keeps, at most.
-KNOWN_CHUNKS = 1_500_000
+KNOWN_CHUNKS = 700_000
 #: Windows that a partition keeps open.
 OPEN_WINDOWS = 64
 #: A document isn't cut to fill less room than this many tokens; that room is padded.
