@@ -162,6 +162,8 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", text:
     def vote(html: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([best_container(x) for x in html], columns=["path", "score"])
 
+    vote = vote.asNondeterministic()  # else the filter below has every page parsed twice
+
     @F.pandas_udf("string")
     def read(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([main_text(x, y) for x, y in zip(html, path)], dtype=object)
