@@ -141,11 +141,11 @@ def search(queries: DataFrame, rows: DataFrame, k: int, curves: int = CURVES, ar
     fine = F.transform(keys("vector"), lambda key: F.shiftleft(key, 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20)))
     keyed = cut_lineage(rows.select("id", "vector", fine.alias("keys")))
     inner = [i / ranges for i in range(1, ranges)]
-    limits = [x["limits"] for x in keyed.select(F.posexplode("keys").alias("curve", "key")).groupBy("curve")
+    limits = [x["limits"] or [] for x in keyed.select(F.posexplode("keys").alias("curve", "key")).groupBy("curve")
               .agg(F.percentile_approx("key", inner, 20 * ranges).alias("limits")).orderBy("curve").collect()]
     if not limits:
         limits = [[0] * (ranges - 1)] * curves
-    cuts = F.array(*[F.array(*[F.lit(x).cast("long") for x in curve]) for curve in limits])
+    cuts = F.array(*[F.array(*[F.lit(x).cast("long") for x in curve]) for curve in limits]).cast("array<array<bigint>>")
     own = lambda key, curve: F.size(F.filter(cuts[curve], lambda cut: cut < key))
 
     def placed(df: DataFrame, reach: int) -> DataFrame:
