@@ -10,6 +10,8 @@ unfinished window that each partition may leave is merged with others at last.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
@@ -36,6 +39,13 @@ SMALLEST_CUT = 16
 MERGED_PARTITIONS = 256
 
 
+#: A word of composed Latin letters and the marks after it.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+
+_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+_BREAK = _BYTES.pre_tokenize_str("\n")[0][0]
+
+
 class ChunkTokenizer:
     """Encodes whole texts for a tokenizer that drops white space.
 
@@ -48,6 +58,8 @@ class ChunkTokenizer:
         # Put between stretches, a special token lets many be encoded in one call.
         self.mark = next(((i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special), None)
         self.known: dict[str, bytes] = {}
+        # Whether words are told apart from marks and don't depend on case.
+        self.parts = self._ids("Éab.,") == [x.id for part in ("Ã©ab", ".,") for x in self.tokenizer.model.tokenize(part)]
 
     def encode(self, text: str) -> bytes:
         """Ids as packed little-endian 32-bit integers."""
@@ -57,9 +69,30 @@ class ChunkTokenizer:
             if len(self.known) + len(new) > KNOWN_CHUNKS:
                 self.known.clear()
                 new = list(set(chunks))
-            self.known.update(zip(new, self.encode_each(new)))
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, chunks))
 
+    def learn(self, chunks: list[str]) -> None:
+        """Encode stretches that are new; most are a known word with other marks or in other case."""
+        known, split, whole = self.known, [], []
+        for chunk in chunks:
+            found = _WORD(chunk) if self.parts else None
+            if found:
+                split.append((chunk, found[1].lower(), found[2]))
+            else:
+                whole.append(chunk)
+        whole += {marks for _, _, marks in split}.difference(known, whole)
+        known.update(zip(whole, self.encode_each(whole)))
+        words = {word for _, word, _ in split}.difference(known)
+        if words:
+            # The model alone is faster than all steps around it; it takes a byte for a character.
+            (as_bytes, _), = _BYTES.pre_tokenize_str("\n".join(words))
+            tokenize = self.tokenizer.model.tokenize
+            for word, spelt in zip(words, as_bytes.split(_BREAK)):
+                ids = [token.id for token in tokenize(spelt)]
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        known.update((chunk, known[word] + known[marks]) for chunk, word, marks in split)
+
     def encode_each(self, chunks: list[str]) -> list[bytes]:
         if self.mark and not any(self.mark[1] in chunk for chunk in chunks):
             ids = np.array(self._ids(self.mark[1].join(chunks)), "<u4")

@@ -63,5 +63,14 @@ def test_every_token_is_packed_once(spark):
     assert sum(map(len, ids)) > 0.97 * 256 * len(sequences)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.one_of(st.text(), st.text("aBÉß'._ \n1\u030c"), st.text("the cat, THE.")))
+def test_stretches_encode_like_whole_texts(text):
+    with open(WORDS, "rb") as file:
+        coder = packing.chunk_tokenizer(file.read())
+    whole = coder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert coder.parts and np.frombuffer(coder.encode(text), "<u4").tolist() == whole
+
+
 def test_no_documents_give_no_sequences(spark):
     assert packing.pack(documents(spark, ["a"]).where("false"), WORDS).count() == 0
