@@ -187,8 +187,9 @@ def drop_common_lines(docs: DataFrame, common: DataFrame, shortest: int = 20, te
     """
     common = cut_lineage(common)
     likely = references(docs, shortest, text, key, only=load_filters(build_filters(common)))
-    lost = (likely.join(common, "line").where("doc <> last").distinct()
-            .groupBy("doc").agg(F.collect_list("line").alias("_lost")))  # a document's own lines
+    # Dealt anew by document, so that a line of very many documents can be joined by several tasks.
+    lost = (likely.join(common, "line").where("doc <> last")
+            .groupBy("doc").agg(F.collect_set("line").alias("_lost")))  # a document's own lines
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def rewrite(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
