@@ -44,6 +44,15 @@ def test_a_large_group_of_near_copies_is_one(spark):
     assert [x["component_id"] for x in sorted(found, key=lambda x: x["doc_id"])] == [0] * 150 + list(range(150, 170))
 
 
+def test_copies_that_are_similar_to_their_source_only_are_found(spark):
+    base = prose(7, 400)
+    texts = [edited(base, 0.04, i) for i in range(70)]
+    texts.insert(35, base)
+    want = smallest_reachable(texts, 2)
+    found = minhash.near_duplicates(documents(spark, texts), length=2).collect()
+    assert want.count(0) > 60 and {x["doc_id"]: x["component_id"] for x in found} == dict(enumerate(want))
+
+
 def test_repeated_passages_are_those_of_all_windows(spark):
     shared = [prose(1000 + i, n) for i, n in enumerate((49, 50, 51, 75, 300))]
     texts = [*ODD_TEXTS, *[f"{prose(i, 40)} {shared[i % 5]} {prose(i + 500, 30)}" for i in range(20)], shared[4], shared[4].upper()]
