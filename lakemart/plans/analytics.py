@@ -95,8 +95,10 @@ GROUP BY c.salesRepEmployeeNumber, e.lastName, e.firstName
 
 def office_territory_sales(payments: DataFrame, customers: DataFrame, employees: DataFrame,
                            offices: DataFrame) -> DataFrame:
-    paid = _paid_per_customer(payments).join(
-        customers.select("customerNumber", "salesRepEmployeeNumber"), "customerNumber")
+    # One row per rep: the many customers without a rep don't meet in one task of the join.
+    paid = (_paid_per_customer(payments)
+            .join(customers.select("customerNumber", "salesRepEmployeeNumber"), "customerNumber")
+            .groupBy("salesRepEmployeeNumber").agg(F.sum("_paid").alias("_paid"), F.sum("_payments").alias("_payments")))
     reps = employees.select(F.col("employeeNumber").alias("salesRepEmployeeNumber"),
                             F.col("officeCode").alias("_repOffice"))
     offs = offices.select(F.col("officeCode").alias("_repOffice"), "territory",
