@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.memo import Memo
 from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
 
@@ -41,12 +42,27 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 SCOPES = frozenset("article aside blockquote body div dl footer form header main nav ol section table ul".split())
 #: How much a block counts for the elements around it, innermost first.
 SHARES = (1.0, 0.6, 0.36, 0.2)
-_SPACE = re.compile(r"\s+")
+_END_TAG = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
+
+
+def _judge(element: tuple[str, tuple]) -> tuple[bool, str]:
+    """Whether an element of this tag and attributes is dropped anywhere, and its step in a generalised path."""
+    tag, attrs = element
+    marks = [v.lower() for k, v in attrs if v and k in ("class", "id", "role")]
+    words = {w for mark in marks for w in re.split(r"[^a-z]+", mark)}
+    dropped = (tag in DROPPED_TAGS or tag not in ("html", "body", "main", "article") and not words.isdisjoint(DROPPED_WORDS)
+               or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
+    classes = sorted({re.sub(r"\d+", "0", c) for k, v in attrs if k == "class" and v for c in v.lower().split()})
+    return dropped, ".".join([tag, *classes])
 
 
 class _Page(HTMLParser):
     """Blocks of text outside the dropped parts, each with the elements around it."""
 
+    #: Tags repeat from page to page: what start tags were parsed to (kept below), and how elements were judged.
+    parsed = Memo(lambda source: None, 50_000)
+    judged = Memo(_judge, 50_000)
+
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, str]] = []  # tag, number, path
@@ -59,11 +75,35 @@ class _Page(HTMLParser):
         self.flush()
 
     def flush(self) -> None:
-        if text := _SPACE.sub(" ", "".join(self.parts)).strip():
+        if not self.parts:
+            return
+        if text := " ".join("".join(self.parts).split()):
             self.blocks.append((text, self.linked, tuple(x for x in self.stack if x[0] not in INLINE_TAGS)))
         self.parts, self.linked = [], 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers aren't needed
+
+    def parse_starttag(self, i: int) -> int:
+        source = self.rawdata[i:self.rawdata.find(">", i) + 1]
+        if known := self.parsed.get(source):
+            self.handle_starttag(*known)
+            return i + len(source)
+        self.started = None
+        end = super().parse_starttag(i)
+        # Not for scripts and the like, which change how the text after them is parsed.
+        if self.started and end == i + len(source) and self.cdata_elem is None and len(source) <= 200:
+            self.parsed.keep(source, self.started)
+        return end
+
+    def parse_endtag(self, i: int) -> int:
+        if self.cdata_elem is None and (plain := _END_TAG.match(self.rawdata, i)):
+            self.handle_endtag(plain[1].lower())
+            return plain.end()
+        return super().parse_endtag(i)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.started = tag, attrs
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE_TAGS:
@@ -71,17 +111,12 @@ class _Page(HTMLParser):
             self.end_open(ENDED_BY.get(tag, set()) | {"p"})
         if tag in VOID_TAGS:
             return
-        marks = [v.lower() for k, v in attrs if v and k in ("class", "id", "role")]
-        words = {w for mark in marks for w in re.split(r"[^a-z]+", mark)}
-        article = any(x[0] == "article" for x in self.stack)
-        dropped = (tag in DROPPED_TAGS or tag == "header" and not article
-                   or tag not in ("html", "body", "main", "article") and not words.isdisjoint(DROPPED_WORDS)
-                   or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
-        classes = sorted({re.sub(r"\d+", "0", c) for k, v in attrs if k == "class" and v for c in v.lower().split()})
+        dropped, step = self.judged[tag, tuple(attrs)]
+        if tag == "header" and not dropped:
+            dropped = all(x[0] != "article" for x in self.stack)
         self.numbers += 1
-        path = "/".join([*(self.stack[-1][2:] if self.stack else ()), ".".join([tag, *classes])])
-        if tag in INLINE_TAGS:
-            path = self.stack[-1][2] if self.stack else ""
+        around = self.stack[-1][2] if self.stack else None
+        path = (around or "") if tag in INLINE_TAGS else step if around is None else f"{around}/{step}"
         self.stack.append((tag, self.numbers, path))
         if dropped and self.dropping is None:
             self.dropping = len(self.stack)

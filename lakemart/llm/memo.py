@@ -18,7 +18,10 @@ class Memo(dict):
     def __missing__(self, key):
         value = self.compute(key)
         if not isinstance(key, (str, bytes)) or len(key) <= self.longest:
-            if len(self) >= self.entries:
-                self.clear()
-            self[key] = value
+            self.keep(key, value)
         return value
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.entries:
+            self.clear()
+        self[key] = value
