@@ -26,8 +26,8 @@ from lakemart.sources.workspace import cut_lineage
 #: times; sets that fit into a sketch as a whole always share some.
 SKETCH = 40
 #: In lists of up to so many documents all are compared with each other. In longer ones, of large groups or very
-#: common phrases, each is compared with the list's centre and with one of LEADERS; similar documents share some 20
-#: lists and so many leaders.
+#: common phrases, each is compared with the list's centre and with the most central and the smallest document of one
+#: of LEADERS shares of it; similar documents share some 20 lists and so meet in most shares.
 LISTED = 40
 LEADERS = 8
 #: Estimates may be so much too low; over four standard errors.
@@ -76,20 +76,25 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` of ids of different sets that may be similar, with the ``estimate``."""
     rows = sets.select("id", "size", F.explode(_keys("sketch")).alias("key"))
     lists = cut_lineage(rows.groupBy("key").agg(F.count("*").alias("listed")).where("listed > 1"))
-    long = cut_lineage(rows.join(lists.where(F.col("listed") > LISTED).select("key"), "key").select("key", "id"))
+    long = cut_lineage(rows.join(lists.where(F.col("listed") > LISTED).select("key"), "key").select("key", "id", "size"))
     # What others were copied from shares the most with them; copies may be similar to it and not to each other. Among documents that can't be told apart from it, lists choose differently.
     shared = long.groupBy("id").agg(F.count("*").alias("lists"))
-    leaders = [F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"leader{i}") for i in range(LEADERS)]
+    # Documents that fill in one template are similar to those with the least text of their own, if to any.
+    central, smallest = F.struct("lists", F.xxhash64("id", "key")), F.struct(-F.col("size"), F.xxhash64("id"))
+    share = F.pmod(F.xxhash64("id"), F.lit(LEADERS))
+    leaders = [F.max_by("id", F.when(share == i, order)).alias(f"{name}{i}")
+               for name, order in (("central", central), ("smallest", smallest)) for i in range(LEADERS)]
     leading = long.join(shared, "id").groupBy("key").agg(
-        F.max_by("id", F.struct("lists", F.xxhash64("id", "key"))).alias("centre"), *leaders)
+        F.max_by("id", central).alias("centre"), *leaders)
     short = (rows.join(lists.where(F.col("listed") <= LISTED).select("key"), "key")
              .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("id", "size"))).alias("all")))
     similar_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     pairs = F.flatten(F.transform("all", lambda x, i: F.transform(
         F.filter(F.slice("all", i + 2, LISTED), lambda y: similar_size(x["size"], y["size"])),
         lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))))
-    leader = F.array(*[f"leader{i}" for i in range(LEADERS)])[F.pmod(F.xxhash64("id", "key"), F.lit(LEADERS)).cast("int")]
-    led = (long.join(leading, "key").select("id", F.explode(F.array("centre", leader)).alias("other"))
+    drawn = F.pmod(F.xxhash64("id", "key"), F.lit(LEADERS)).cast("int")
+    leader = [F.array(*[f"{name}{i}" for i in range(LEADERS)])[drawn] for name in ("central", "smallest")]
+    led = (long.join(leading, "key").select("id", F.explode(F.array("centre", *leader)).alias("other"))
            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a <> b"))
     both = short.select(F.inline(pairs)).union(led).distinct()
     side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("size").alias(f"size_{x}"))

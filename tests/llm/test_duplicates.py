@@ -53,6 +53,14 @@ def test_copies_that_are_similar_to_their_source_only_are_found(spark):
     assert want.count(0) > 60 and {x["doc_id"]: x["component_id"] for x in found} == dict(enumerate(want))
 
 
+def test_groups_among_documents_of_one_template_are_found(spark):
+    template = prose(8, 250, 10**6)
+    texts = [f"{template} {prose(100 + i, 15 + i * 7 % 60, 10**6)}" for i in range(120)]
+    want = smallest_reachable(texts, 2)
+    found = minhash.near_duplicates(documents(spark, texts), length=2).collect()
+    assert 20 < len(set(want)) < 100 and {x["doc_id"]: x["component_id"] for x in found} == dict(enumerate(want))
+
+
 def test_repeated_passages_are_those_of_all_windows(spark):
     shared = [prose(1000 + i, n) for i, n in enumerate((49, 50, 51, 75, 300))]
     texts = [*ODD_TEXTS, *[f"{prose(i, 40)} {shared[i % 5]} {prose(i + 500, 30)}" for i in range(20)], shared[4], shared[4].upper()]
