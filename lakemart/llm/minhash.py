@@ -98,7 +98,10 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a <> b"))
     both = short.select(F.inline(pairs)).union(led).distinct()
     side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("size").alias(f"size_{x}"))
+    # One sketch counts as a whole in the estimate, which so many common values are thus needed for.
+    least = (percent / 100 - MARGIN) * F.least(F.size("sketch_a"), F.size("sketch_b"))
     return (both.join(side("a"), "a").join(side("b"), "b").where(similar_size(F.col("size_a"), F.col("size_b")))
+            .where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= least)
             .select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate"))
             .where(F.col("estimate") >= percent / 100 - MARGIN))
 
