@@ -1,10 +1,9 @@
-"""Passages that occur in several documents, found with a sparse suffix array.
+"""Passages that occur in several documents, found by all their windows of LONG words.
 
-Of all suffixes of all texts (by words), only those at positions chosen by their
-content are kept: where the hash of the next SEED words is the least of its window.
-Equal passages choose equal positions, and one of LONG words has at least one. The
-suffixes are sorted by those words and then by document, and neighbours are compared.
-Where they agree, the match is extended word by word to the left and to the right.
+Windows in a row are taken together as a stretch while the least hash of SEED words in
+them stays the same. Equal windows have the same least hash, so only stretches that
+share it with another document are looked at. Equal stretches are compared as a whole;
+what is left is one of each, and these are compared window by window.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from lakemart.sources.workspace import cut_lineage
 
 #: Words of a passage that counts as repeated.
 LONG = 50
-#: Words by which suffixes are sorted. WINDOW positions in a row hold one chosen at least.
+#: Words hashed at once. A window holds WINDOW such runs; its first and last one cover it.
 SEED = 26
 WINDOW = LONG - SEED + 1
 
@@ -37,131 +36,99 @@ def sliding(values: np.ndarray, width: int, best) -> np.ndarray:
     return best(values[:len(values) - (width - reach)], values[width - reach:]) if width > reach else values
 
 
-def chosen_positions(seeds: np.ndarray) -> np.ndarray:
-    """Positions that are the least of some window, in texts of at least one window."""
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each pair of hashes, in this order."""
+    return first * np.int64(0x1E3779B97F4A7C15) + last * np.int64(0x56E8FEB86659FD93)
+
+
+def window_and_least_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """For each LONG words in a row their hash, and the least hash of SEED words among them."""
+    seeds = window_hashes(words(text)[0], SEED)
     if len(seeds) < WINDOW:
-        return np.zeros(0, np.int64)
-    least = np.pad(sliding(seeds, WINDOW, np.minimum), WINDOW - 1, constant_values=-1)
-    return np.flatnonzero(sliding(least, WINDOW, np.maximum) == seeds)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return _joined(seeds[:len(seeds) - WINDOW + 1], seeds[WINDOW - 1:]), sliding(seeds, WINDOW, np.minimum)
 
 
-def suffixes(docs: DataFrame) -> DataFrame:
-    """``seed, doc, at`` of the kept suffixes of each ``id, text``."""
+def stretches(docs: DataFrame) -> DataFrame:
+    """``seed, whole, size, doc, at`` of each stretch of ``id, text``: least hash, hash, windows and first word."""
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seeds, docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            parts = [(np.zeros(0, np.int64),) * 5]
             for doc, text in zip(batch["id"], batch["text"]):
-                own = window_hashes(words(text)[0], SEED)
-                at = chosen_positions(own)
-                seeds.append(own[at])
-                docs.append(np.full(len(at), doc))
-                places.append(at)
-            yield pd.DataFrame({"seed": np.concatenate(seeds), "doc": np.concatenate(docs), "at": np.concatenate(places)})
+                windows, least = window_and_least_hashes(text)
+                if not len(windows):
+                    continue
+                starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+                sizes = np.diff(starts, append=len(windows))
+                if sizes.max() > WINDOW:  # the text repeats itself; the first and last window must cover a stretch
+                    starts = np.concatenate([np.arange(x, x + size, WINDOW) for x, size in zip(starts, sizes)])
+                    sizes = np.diff(starts, append=len(windows))
+                parts.append((least[starts], _joined(windows[starts], windows[starts + sizes - 1]), sizes, np.full(len(starts), doc), starts))
+            yield pd.DataFrame(dict(zip(("seed", "whole", "size", "doc", "at"), map(np.concatenate, zip(*parts)))))
 
-    return docs.mapInPandas(keep, "seed long, doc long, at int")
+    return docs.mapInPandas(cut, "seed long, whole long, size int, doc long, at int")
 
 
-def neighbours(sorted_suffixes: DataFrame) -> DataFrame:
-    """Each suffix with the last suffix of the document before it that starts with the same words.
+def windows_of(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """``window, doc, at`` of all windows in the ``asked`` stretches."""
+    asks = asked.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("at", "size", "whole")).alias("asks"))
 
-    Rows with ``edge`` lie at the ends of a partition, whose neighbours are in another.
-    """
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, first = None, True  # the last row and the last one of the document before it
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            skip = 0 if held is None else len(held)
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            seed, doc, at = (rows[x].to_numpy() for x in ("seed", "doc", "at"))
-            same = np.concatenate([[False], seed[1:] == seed[:-1]])
-            starts = np.flatnonzero(~same | np.concatenate([[True], doc[1:] != doc[:-1]]))
-            run = np.searchsorted(starts, np.arange(len(rows)), "right") - 1
-            before = starts[run] - 1
-            found = same[starts[run]] & (before >= 0)
-            found[:skip] = False
-            pick = np.flatnonzero(found)
-            yield pd.DataFrame({"seed": seed[pick], "doc": doc[pick], "at": at[pick],
-                                "other": doc[before[pick]], "other_at": at[before[pick]], "edge": False})
-            if first:  # the whole first run may have a neighbour in the partition before
-                yield rows[run == 0].assign(other=None, other_at=None, edge=True)
-            first = first and run[-1] == 0
-            last = len(rows) - 1
-            keep = [before[last], last] if same[starts[run[last]]] and before[last] >= 0 else [last]
-            held = rows.iloc[keep]
-        if held is not None:
-            yield held.assign(other=None, other_at=None, edge=True)
-
-    return sorted_suffixes.mapInPandas(compare, "seed long, doc long, at int, other long, other_at int, edge boolean")
-
-
-def _agreement(a: bytes, b: bytes) -> int:
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    size = min(len(x), len(y))
-    differ = np.flatnonzero(x[:size] != y[:size])
-    return int(differ[0]) if len(differ) else size
+            parts = [(np.zeros(0, np.int64),) * 3]
+            for doc, text, asks in zip(batch["id"], batch["text"], batch["asks"]):
+                windows = window_and_least_hashes(text)[0]
+                at, size, whole = (np.array([ask[x] for ask in asks], np.int64) for x in ("at", "size", "whole"))
+                # Another text of the same key may be shorter or differ there.
+                inside = at + size <= len(windows)
+                at, size, whole = at[inside], size[inside], whole[inside]
+                same = _joined(windows[at], windows[at + size - 1]) == whole
+                at, size = at[same], size[same]
+                places = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
+                parts.append((windows[places], np.full(len(places), doc), places))
+            yield pd.DataFrame(dict(zip(("window", "doc", "at"), map(np.concatenate, zip(*parts)))))
+
+    return texts.join(asks, "id").mapInPandas(read, "window long, doc long, at int")
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Passages of at least LONG words that an earlier document holds too.
 
     One row for each: the key, ``start_word`` and ``n_words``, ``earlier`` (the key of
-    the nearest earlier document that has it) and ``earlier_word``. Keys are integers;
-    earlier means a smaller one. Words are compared without regard to the case of A-Z
-    and to white space. Repetition inside one document doesn't count. Rows without key
-    or text are left out, and rows that repeat a key count as one document.
+    the first document that has it) and ``earlier_word``. Passages may overlap, as parts
+    of one may have been in other documents before; together they hold every repeated
+    word. Keys are integers; earlier means a smaller one. Words are compared without
+    regard to the case of A-Z and to white space. Repetition inside one document doesn't
+    count. Rows without key or text are left out, and rows that repeat a key count as one
+    document.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).where(
         "id is not null and text is not null")
-    kept = cut_lineage(suffixes(texts))
-    order = ["seed", "doc", "at"]
-    compared = cut_lineage(neighbours(kept.repartitionByRange(*order).sortWithinPartitions(*order)))
-    # A few rows from the ends of each partition.
-    ends = compared.where("edge").select(*order).distinct()
-    earlier = F.max(F.struct("doc", "at")).over(Window.partitionBy("seed").orderBy("doc").rangeBetween(Window.unboundedPreceding, -1))
-    across = (ends.withColumn("earlier", earlier).where("earlier is not null")
-              .select("doc", "at", F.col("earlier.doc").alias("other"), F.col("earlier.at").alias("other_at")))
-    inside = compared.where("not edge").select("doc", "at", "other", "other_at")
-    matches = inside.union(across.join(inside, ["doc", "at"], "left_anti")).withColumn("shift", F.col("at") - F.col("other_at"))
-    # Matches that go on from one kept suffix to the next are one.
-    line = Window.partitionBy("doc", "other", "shift").orderBy("at")
-    parts = F.sum(F.when(F.col("at") - F.lag("at").over(line) <= SEED, 0).otherwise(1)).over(line)
-    run = ["doc", "other", "shift", "start", "stop"]
-    runs = cut_lineage(matches.distinct().withColumn("part", parts).groupBy("doc", "other", "shift", "part")
-                       .agg(F.min("at").alias("start"), (F.max("at") + SEED).alias("stop")).select(*run))
-    asked = (runs.select(F.col("doc").alias("id"), F.struct(*run, F.lit(True).alias("own")).alias("ask"))
-             .union(runs.select(F.col("other").alias("id"), F.struct(*run, F.lit(False).alias("own")).alias("ask")))
-             .groupBy("id").agg(F.collect_list("ask").alias("asks")))  # as many as the document has kept suffixes, at most twice
-
-    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, asks in zip(batch["text"], batch["asks"]):
-                hashes = words(text)[0]
-                for ask in asks:
-                    doc, other, shift, start, stop, own = (ask[x] for x in (*run, "own"))
-                    start_here, stop_here = (start, stop) if own else (start - shift, stop - shift)
-                    rows.append((doc, other, shift, start, stop, own, hashes[max(0, start_here - WINDOW):start_here][::-1].tobytes(),
-                                 hashes[stop_here:stop_here + WINDOW].tobytes()))
-            yield pd.DataFrame(rows, columns=[*run, "own", "before", "after"])
-
-    @F.pandas_udf("int")
-    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([_agreement(x, y) for x, y in zip(a, b)], dtype="int32")
-
-    sides = texts.join(asked, "id").mapInPandas(
-        around, "doc long, other long, shift int, start int, stop int, own boolean, before binary, after binary")
-    side = lambda name, own: F.max(F.when(F.col("own") == own, F.col(name))).alias(f"{name}_{own}")
-    pairs = sides.groupBy(*run).agg(*[side(name, own) for name in ("before", "after") for own in (True, False)])
-    extended = (pairs.withColumn("left", agreement("before_True", "before_False"))
-                .withColumn("right", agreement("after_True", "after_False")))
-    length = F.col("stop") - F.col("start") + F.col("left") + F.col("right")
-    return extended.where(length >= LONG).select(
-        F.col("doc").alias(key), (F.col("start") - F.col("left")).alias("start_word"), length.alias("n_words"),
-        F.col("other").alias("earlier"), (F.col("start") - F.col("left") - F.col("shift")).alias("earlier_word"))
+    # Written out, as only joins of two plain inputs split the rows of a frequent key.
+    in_several = lambda rows, doc: cut_lineage(
+        rows.groupBy("seed").agg(F.min(doc).alias("least"), F.max(doc).alias("most")).where("least < most").select("seed"))
+    found = cut_lineage(stretches(texts))
+    shared = cut_lineage(found.join(in_several(found, "doc"), "seed", "left_semi"))
+    first = F.min(F.struct("doc", "at")).alias("first")
+    same = ["seed", "whole", "size"]
+    kinds = cut_lineage(shared.groupBy(*same).agg(first, F.max("doc").alias("last")))
+    match = ["doc", "at", "size", F.col("first.doc").alias("other"), (F.col("at") - F.col("first.at")).alias("shift")]
+    whole = shared.join(kinds.where("first.doc < last"), same).where("first.doc < doc").select(*match)
+    # The first document of a stretch may share some of its windows with others before it.
+    asked = kinds.join(in_several(kinds, "first.doc"), "seed", "left_semi").select("first.*", "size", "whole")
+    windows = cut_lineage(windows_of(texts, asked))
+    firsts = cut_lineage(windows.groupBy("window").agg(first, F.max("doc").alias("last")).where("first.doc < last"))
+    single = windows.join(firsts, "window").where("first.doc < doc").withColumn("size", F.lit(1)).select(*match)
+    # Matches that go on from one stretch or window to the next are one.
+    line = Window.partitionBy("doc", "other", "shift").orderBy("at", "size")
+    end = F.col("at") + F.col("size")
+    parts = F.sum(F.when(F.col("at") <= F.lag(end).over(line), 0).otherwise(1)).over(line)
+    return (whole.union(single).distinct().withColumn("part", parts).groupBy("doc", "other", "shift", "part")
+            .agg(F.min("at").alias("start"), F.max(end).alias("end"))
+            .select(F.col("doc").alias(key), F.col("start").alias("start_word"), (F.col("end") - F.col("start") + LONG - 1).alias("n_words"),
+                    F.col("other").alias("earlier"), (F.col("start") - F.col("shift")).alias("earlier_word")))
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

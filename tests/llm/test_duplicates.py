@@ -83,6 +83,17 @@ def test_repeated_passages_are_those_of_all_windows(spark):
             assert left[i]["text"].split() == [x for j, x in enumerate(text.split()) if j not in found[i]] or not text.isascii()
 
 
+def test_a_short_quote_between_two_holders_of_a_passage_hides_nothing(spark):
+    texts = []
+    for i in range(20):
+        passage = prose(2000 + i, 60)
+        quote = " ".join(passage.split()[7:52])
+        texts += [f"{prose(3 * i, 20)} {passage}", f"{quote} {prose(3 * i + 1, 40)}", f"{passage} {prose(3 * i + 2, 20)}"]
+    found = {x["doc_id"]: x for x in repeats.repeated_passages(documents(spark, texts)).collect()}
+    assert {i: (x["start_word"], x["n_words"], x["earlier"], x["earlier_word"]) for i, x in found.items()} == {
+        3 * i + 2: (0, 60, 3 * i, 20) for i in range(20)}
+
+
 def test_common_lines_stay_in_the_last_document_only(spark):
     common, rare, short = "This line is in many documents", "This line is in two documents", "short line"
     texts = [*ODD_TEXTS, f"{common}\n{short}\n{rare}", f"a\n  {common.upper()} \n{common}\n{short}", f"{rare}\n{common}\r", f"{short}\n{common}\nlast"]
