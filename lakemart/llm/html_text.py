@@ -2,7 +2,8 @@
 
 Pages of one host share a template. Each page's containers are scored by the prose
 they hold, each page votes for the generalised path (tags and classes) of its best
-one, and all pages of the host are then read at the path that won.
+one, and all pages of the host are then read at the path that won. A page's best
+container is widened to the article around it, with its headline and lead.
 """
 
 from __future__ import annotations
@@ -164,8 +165,22 @@ class _Page(HTMLParser):
         scores = self.scores()
         if not scores:
             return "", 0.0
-        (_, path), score = max(scores.items(), key=lambda x: (x[1], -x[0][0]))
-        return path, score
+        (number, path), score = max(scores.items(), key=lambda x: (x[1], -x[0][0]))
+        return self.widened(number, path), score
+
+    def widened(self, number: int, path: str) -> str:
+        """The path of the innermost article or main around a container, or else of the outermost one that adds only prose."""
+        around = next(x for _, _, x in self.blocks if any(y[1] == number for y in x))
+        outer = [x for x in around if x[1] <= number and x[0] not in ("html", "body")]
+        for tag, _, step in reversed(outer):
+            if tag in ("article", "main"):
+                return step
+        for _, wider, step in outer:
+            added = [(text, linked) for text, linked, x in self.blocks
+                     if any(y[1] == wider for y in x) and all(y[1] != number for y in x)]
+            if all(2 * linked < len(text) for text, linked in added):
+                return step
+        return path
 
     def text_at(self, path: str) -> str:
         """All blocks inside elements of the path, or of the whole page if it is empty, in page order, one to a line."""

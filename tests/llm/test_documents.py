@@ -48,6 +48,14 @@ def test_main_text_of_made_up_pages(spark):
     assert (found[5], found[6], found[8]) == ("", "", "") and found[7] == "plain text"
 
 
+def test_headline_and_lead_outside_a_wrapped_body_are_kept():
+    body = "".join(f"<p>{'A long paragraph of the body. ' * 10}</p>" for _ in range(12))
+    for tag in ("article", "div"):
+        page = f"<body><nav>Menu</nav><{tag}><h1>Headline</h1><p>The lead.</p><div class=body>{body}</div></{tag}><footer>Foot</footer></body>"
+        text = html_text.main_text(page, html_text.best_container(page)[0])
+        assert text.startswith("Headline\nThe lead.\nA long") and text.count("\n") == 13
+
+
 def test_held_out_languages(spark, sf_mid):
     docs = read_source(spark, sf_mid, "documents")
     model = language.fit(docs.where("doc_id % 3 <> 1"))
