@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes what the one before it kept. All but the last return documents with
-the columns they came with.
+the columns they came with. From the first stage on, rows are told apart by a number of their own (ROW), as ids
+may be missing or repeated: each row is one document.
 """
 
 from __future__ import annotations
@@ -15,6 +16,16 @@ from lakemart.sources.tables import join_path, read_source
 from lakemart.sources.workspace import new_run_dir
 
 
+#: Column with each row's number. Rows of smaller ids come first, and those without id last.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ROW each, which holds once it is written out."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id())
+
+
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The columns of ``docs``, with ``n_chars`` brought up to date."""
     if "n_chars" in docs.columns:
@@ -23,32 +34,32 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language of the labelled ones."""
-    judged = language.with_language(docs, language.fit(docs), prefix="_judged_")
-    return judged.where("not _judged_rejected").select(*[F.col(f"`{x}`") for x in docs.columns])
+    """Drop documents that are in no language of the labelled ones; number the others."""
+    judged = language.with_language(numbered(docs), language.fit(docs), prefix="_judged_")
+    return judged.where("not _judged_rejected").select(*[F.col(f"`{x}`") for x in docs.columns], ROW)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave lines that three documents or more share in the last of them only; drop documents left without words."""
-    common = line_index.common_lines(line_index.references(docs))
-    return _like(docs, line_index.drop_common_lines(docs, common)).where(F.col("text").rlike(r"\S"))
+    common = line_index.common_lines(line_index.references(docs, key=ROW))
+    return _like(docs, line_index.drop_common_lines(docs, common, key=ROW)).where(F.col("text").rlike(r"\S"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = minhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*[F.col(f"`{x}`") for x in docs.columns])
+    groups = minhash.near_duplicates(docs, key=ROW)
+    first = groups.where(F.col(ROW) == F.col("component_id")).select(ROW)
+    return docs.join(first, ROW, "left_semi").select(*[F.col(f"`{x}`") for x in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave long passages in the first document that holds them; drop documents left without words."""
-    return _like(docs, repeats.drop_repeats(docs, repeats.repeated_passages(docs))).where(F.col("text").rlike(r"\S"))
+    return _like(docs, repeats.drop_repeats(docs, repeats.repeated_passages(docs, key=ROW), key=ROW)).where(F.col("text").rlike(r"\S"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every remaining token in a training sequence."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(docs.drop(ROW), tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
