@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +29,8 @@ CURVES = 8
 RANGES = 16
 ROWS_PER_RANGE = 65536
 FEWEST_ROWS = 64
+#: Queries that one task compares with a range; more are dealt to several, each with the range's rows.
+QUERIES_PER_BLOCK = 16384
 #: Share of a curve that is searched on either side of a query's own range.
 AROUND = 0.15
 DIRECTIONS, BITS = 3, 10
@@ -148,14 +150,19 @@ def search(queries: DataFrame, rows: DataFrame, k: int, curves: int = CURVES, ar
     cuts = F.array(*[F.array(*[F.lit(x).cast("long") for x in curve]) for curve in limits]).cast("array<array<bigint>>")
     own = lambda key, curve: F.size(F.filter(cuts[curve], lambda cut: cut < key))
 
-    def placed(df: DataFrame, reach: int) -> DataFrame:
+    # A range is asked by the queries of those around it too, and by all at most.
+    blocks = max(1, -(-queries.count() * min(ranges, 2 * reach + 1) // (ranges * QUERIES_PER_BLOCK)))
+
+    def placed(df: DataFrame, reach: int, block: Column) -> DataFrame:
         at = df.select("id", "vector", F.posexplode("keys").alias("curve", "key"))
         at = at.withColumn("own", own(F.col("key"), F.col("curve")))
         steps = F.explode(F.sequence(F.greatest(F.lit(0), F.col("own") - reach), F.least(F.lit(ranges - 1), F.col("own") + reach)))
-        return at.select("id", "vector", "curve", steps.alias("range"))
+        return at.select("id", "vector", "curve", steps.alias("range")).withColumn("block", block)
 
-    found = (placed(queries.select("id", "vector", fine.alias("keys")), reach).groupBy("curve", "range")
-             .cogroup(placed(keyed, 0).groupBy("curve", "range"))
+    group = ["curve", "range", "block"]
+    asked = placed(queries.select("id", "vector", fine.alias("keys")), reach, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    there = placed(keyed, 0, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = (asked.groupBy(*group).cogroup(there.groupBy(*group))
              .applyInPandas(lambda a, b: best_in_range(a, b, k, width), "query_id long, id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (found.distinct().withColumn("rank", rank).where(F.col("rank") <= k)

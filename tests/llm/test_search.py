@@ -40,6 +40,22 @@ def test_curves_find_nine_of_ten_neighbours(spark):
     assert hits >= 0.9 * 60 * 20 and len(found) == 60 * 20
 
 
+def test_curves_deal_many_queries_to_several_tasks(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    rows = vectors(spark, [(i, x.tolist()) for i, x in enumerate(draw.normal(size=(600, 8)))])
+    want = {tuple(x) for x in curve_search.search(rows, rows, 3).collect()}
+    asked, compare = spark.sparkContext.accumulator(0), curve_search.best_in_range
+
+    def counted(queries, *rest):
+        asked.add(len(queries) > 150)
+        return compare(queries, *rest)
+
+    monkeypatch.setattr(curve_search, "QUERIES_PER_BLOCK", 50)
+    monkeypatch.setattr(curve_search, "best_in_range", counted)
+    assert {tuple(x) for x in curve_search.search(rows, rows, 3).collect()} == want and len(want) == 1800
+    assert asked.value == 0
+
+
 def test_curves_leave_out_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = vectors(spark, [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.5, 0.5]), (4, None), (5, [nan, 1.0]), (6, [0.0, 0.0]), (7, [inf, 0.0]), (8, [None, 1.0])])
