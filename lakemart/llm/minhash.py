@@ -27,9 +27,12 @@ from lakemart.sources.workspace import cut_lineage
 SKETCH = 40
 #: In lists of up to so many documents all are compared with each other. In longer ones, of large groups or very
 #: common phrases, each is compared with the list's centre and with the most central and the smallest document of one
-#: of LEADERS shares of it; similar documents share some 20 lists and so meet in most shares.
+#: of LEADERS shares of it; similar documents share some 20 lists and so meet in most shares. What these links leave
+#: apart is compared in full afterwards.
 LISTED = 40
 LEADERS = 8
+#: Documents of a long list that one task compares with as many others.
+BLOCK = 512
 #: Estimates may be so much too low; over four standard errors.
 MARGIN = 0.25
 
@@ -72,8 +75,26 @@ def _estimate(a: str, b: str) -> Column:
     return common / (within(a) + within(b) - common)
 
 
-def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of ids of different sets that may be similar, with the ``estimate``."""
+def _similar_size(x: Column, y: Column, percent: int) -> Column:
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` that may be similar by their sketches, with the ``estimate``."""
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("size").alias(f"size_{x}"))
+    # One sketch counts as a whole in the estimate, which so many common values are thus needed for.
+    least = (percent / 100 - MARGIN) * F.least(F.size("sketch_a"), F.size("sketch_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(_similar_size(F.col("size_a"), F.col("size_b"), percent))
+            .where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= least)
+            .select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate"))
+            .where(F.col("estimate") >= percent / 100 - MARGIN))
+
+
+def candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of ids of different sets that may be similar, with the ``estimate``; and the ids in long lists.
+
+    Of the pairs that only long lists hold, those with a list's leaders are among them.
+    """
     rows = sets.select("id", "size", F.explode(_keys("sketch")).alias("key"))
     lists = cut_lineage(rows.groupBy("key").agg(F.count("*").alias("listed")).where("listed > 1"))
     long = cut_lineage(rows.join(lists.where(F.col("listed") > LISTED).select("key"), "key").select("key", "id", "size"))
@@ -88,22 +109,78 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
         F.max_by("id", central).alias("centre"), *leaders)
     short = (rows.join(lists.where(F.col("listed") <= LISTED).select("key"), "key")
              .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("id", "size"))).alias("all")))
-    similar_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     pairs = F.flatten(F.transform("all", lambda x, i: F.transform(
-        F.filter(F.slice("all", i + 2, LISTED), lambda y: similar_size(x["size"], y["size"])),
+        F.filter(F.slice("all", i + 2, LISTED), lambda y: _similar_size(x["size"], y["size"], percent)),
         lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))))
     drawn = F.pmod(F.xxhash64("id", "key"), F.lit(LEADERS)).cast("int")
     leader = [F.array(*[f"{name}{i}" for i in range(LEADERS)])[drawn] for name in ("central", "smallest")]
     led = (long.join(leading, "key").select("id", F.explode(F.array("centre", *leader)).alias("other"))
            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a <> b"))
     both = short.select(F.inline(pairs)).union(led).distinct()
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("size").alias(f"size_{x}"))
-    # One sketch counts as a whole in the estimate, which so many common values are thus needed for.
-    least = (percent / 100 - MARGIN) * F.least(F.size("sketch_a"), F.size("sketch_b"))
-    return (both.join(side("a"), "a").join(side("b"), "b").where(similar_size(F.col("size_a"), F.col("size_b")))
-            .where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= least)
-            .select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate"))
-            .where(F.col("estimate") >= percent / 100 - MARGIN))
+    return _likely(both, sets, percent), long.select("id").distinct()
+
+
+def pairs_between(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a < b`` of ``id, part, size, sketch`` in different parts whose sketches have enough common values.
+
+    Such sketches share one of the rarest values of each, so documents are listed by these only.
+    """
+    values = cut_lineage(members.select("id", F.explode("sketch").alias("value")))
+    counts = cut_lineage(values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"))
+    rarest = values.join(counts, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
+    # Of n values so many are common at least, also with a smaller sketch; those of no other document are the rarest.
+    needed = F.greatest(F.lit(1), F.floor((percent / 100 - MARGIN) * percent / 100 * F.size("sketch")))
+    length = F.greatest(F.lit(0), F.size("shared") - needed + 1).cast("int")
+    listed = cut_lineage(members.join(rarest, "id").select(
+        "id", "part", "size", "sketch", F.explode(F.slice("shared", 1, length)["value"]).alias("value")))
+    # The largest part of a list is compared with the rest, and the rest with itself.
+    parts = listed.groupBy("value", "part").agg(F.count("*").alias("n"))
+    lists = cut_lineage(parts.groupBy("value").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+                        .where("n > most").select("value", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("rest"),
+                                                  F.ceil(F.col("most") / BLOCK).cast("int").alias("mains"), "n"))
+    dealt = listed.join(lists, "value")
+    few = (dealt.where(F.col("n") <= LISTED).groupBy("value").agg(F.array_sort(F.collect_list(F.struct("id", "part", "size"))).alias("all"))
+           .select(F.inline(F.flatten(F.transform("all", lambda x, i: F.transform(
+               F.filter(F.slice("all", i + 2, LISTED), lambda y: (x["part"] != y["part"]) & _similar_size(x["size"], y["size"], percent)),
+               lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b"))))))))
+    in_rest = F.col("part") != F.col("main")
+    spread = F.xxhash64("id", "value")
+    block = F.when(in_rest, F.pmod(spread, "rest")).otherwise(F.col("rest") + F.pmod(spread, "mains")).cast("int")
+    others = F.sequence(F.lit(0), F.when(in_rest, F.col("rest") + F.col("mains")).otherwise(F.col("rest")) - 1)
+    blocks = (dealt.where(F.col("n") > LISTED).withColumn("block", block).withColumn("other", F.explode(others))
+              .select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "part", "size", "sketch"))
+    kind = members.schema["id"].dataType
+    many = blocks.groupBy("value", "low", "high").applyInPandas(
+        lambda rows: _compare_blocks(rows, percent), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    return few.union(many.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+
+
+def _compare_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs between two blocks, or inside one, of different parts, similar size and enough common values."""
+    alone = rows["low"].iloc[0] == rows["high"].iloc[0]
+    left = rows[rows["block"] == rows["low"]]
+    right = left if alone else rows[rows["block"] == rows["high"]]
+    lengths = [x["sketch"].map(len).to_numpy(np.int64) for x in (left, right)]
+    if not len(left) or not len(right):
+        return pd.DataFrame({"a": left["id"][:0], "b": left["id"][:0]})
+    flat = [np.concatenate(x["sketch"].to_list()) for x in (left, right)]
+    known = np.intersect1d(*flat)
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(known), 4096):
+        some, held = known[start:start + 4096], []
+        for values, length in zip(flat, lengths):
+            at = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            there = some[at] == values
+            table = np.zeros((len(length), len(some)), np.float32)
+            table[np.repeat(np.arange(len(length)), length)[there], at[there]] = 1
+            held.append(table)
+        common += held[0] @ held[1].T
+    sizes = [x["size"].to_numpy() for x in (left, right)]
+    good = common >= (percent / 100 - MARGIN) * np.minimum.outer(*lengths) - 1e-4
+    good &= 100 * np.minimum.outer(*sizes) >= percent * np.maximum.outer(*sizes)
+    good &= left["part"].to_numpy()[:, None] != right["part"].to_numpy()[None, :]
+    a, b = np.nonzero(np.triu(good, 1) if alone else good)
+    return pd.DataFrame({"a": left["id"].to_numpy()[a], "b": right["id"].to_numpy()[b]})
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -136,8 +213,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     # Equal sets are one: large groups of copies take part once.
     classes = usable.groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     sets = cut_lineage(classes)
-    pairs = cut_lineage(candidates(sets, percent))
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    pairs, listed = candidates(sets, percent)
+    pairs, listed = cut_lineage(pairs), cut_lineage(listed)
+    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(listed).distinct()
     texts = cut_lineage(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
                         .join(involved, "id", "left_semi"))
     # First each document's likeliest partner and its first very similar one; then only what these links leave apart.
@@ -145,6 +223,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     links = cut_lineage(confirmed(first.select(F.explode(F.array_compact(F.array_distinct("a"))).alias("a"), "b"), texts, length, percent))
     known = cut_lineage(components(links))
     part = lambda x: known.select(F.col("id").alias(x), F.col("component").alias(f"part_{x}"))
+    members = cut_lineage(sets.join(listed, "id", "left_semi").join(known, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("part"), "size", "sketch"))
+    pairs = pairs.select("a", "b").union(_likely(pairs_between(members, percent), sets, percent).select("a", "b")).distinct()
     apart = cut_lineage(pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
                         .withColumns({f"part_{x}": F.coalesce(f"part_{x}", x) for x in "ab"}).where("part_a <> part_b"))
     between = confirmed(apart, texts, length, percent).join(apart, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))

@@ -61,6 +61,15 @@ def test_groups_among_documents_of_one_template_are_found(spark):
     assert 20 < len(set(want)) < 100 and {x["doc_id"]: x["component_id"] for x in found} == dict(enumerate(want))
 
 
+def test_filled_in_forms_are_grouped_by_all_their_links(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "LISTED", 4)  # as if the group were larger
+    draw, form = random.Random(4), prose(9, 120, 10**6).split()
+    texts = [" ".join(f"{x}{draw.choice('ny')}" if i % 5 == 0 else x for i, x in enumerate(form)) for _ in range(120)]
+    want = smallest_reachable(texts, 2)
+    found = minhash.near_duplicates(documents(spark, texts), length=2).collect()
+    assert 20 < len(set(want)) < 115 and {x["doc_id"]: x["component_id"] for x in found} == dict(enumerate(want))
+
+
 def test_repeated_passages_are_those_of_all_windows(spark):
     shared = [prose(1000 + i, n) for i, n in enumerate((49, 50, 51, 75, 300))]
     texts = [*ODD_TEXTS, *[f"{prose(i, 40)} {shared[i % 5]} {prose(i + 500, 30)}" for i in range(20)], shared[4], shared[4].upper()]
