@@ -3,6 +3,8 @@
 A window with no partition, or a partition holding a third of the table, runs
 in a single task. These operators split the ordering instead:
 
+* :func:`numbered` numbers rows in one total order: they are dealt into ranges,
+  sorted there and numbered from the end of the range before.
 * :func:`global_positions` numbers rows (and sums a value) in one total order:
   rows are range-partitioned on the whole order, tie-breaks included, numbered
   inside each partition and offset by the totals of the partitions before it.
@@ -23,6 +25,27 @@ from pyspark.sql import functions as F
 
 from lakemart.sources.workspace import cut_lineage
 
+
+def numbered(df: DataFrame, *order: Column, position: str = "position") -> DataFrame:
+    """Append ``position``, from 0 without gaps, in the given order of the whole table.
+
+    Rows are shuffled once: a row's place inside its range comes with the sort, and
+    only the number of rows of each range is added up. Rows that tie get an
+    arbitrary order, which stays as it is in the result.
+    """
+    base = cut_lineage(df)  # the ranges are sampled first, then the rows are read again
+    placed = cut_lineage(base.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_place", F.monotonically_increasing_id()))
+    # The upper bits hold the range, the lower 33 the place inside it.
+    in_range = F.col("_place").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(F.shiftright("_place", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # ``offsets`` holds one row for each range.
+    return (placed.withColumn("_range", F.shiftright("_place", 33)).join(F.broadcast(offsets), "_range")
+            .withColumn(position, F.col("_offset") + in_range).select(*df.columns, position))
+
+
 def global_positions(df: DataFrame, primary: str, *, descending: bool, tiebreak: Sequence[str] = (),
                      nulls_last: bool = True, value: str | None = None,
                      position: str = "position", running: str = "running",
