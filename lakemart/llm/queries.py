@@ -14,9 +14,12 @@ from lakemart.llm import (
     html_text,
     language,
     line_index,
+    merkle,
     minhash,
     packing,
+    quality,
     repeats,
+    resampling,
     sharding,
 )
 from lakemart.sources.tables import read_source
@@ -104,3 +107,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096."""
     return packing.pack(read_source(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn by how much they resemble the benchmark's texts."""
+    return resampling.resample(read_source(spark, folder, "documents"), read_source(spark, folder, "benchmark"), percent=10, seed=2024)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it is kept: long enough, not mostly repetition, and good by the rules' votes."""
+    judged = quality.judge(read_source(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried on a changed copy of every seventh one."""
+    docs = read_source(spark, folder, "documents")
+    leaf = lambda n_chars: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    manifest = merkle.build(docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                                        F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed")), "lang", "doc_id")
+    proven = merkle.proofs(manifest).join(manifest.subroots.withColumnRenamed("digest", "subroot"), "branch")
+    root = F.lit(manifest.root)
+    return (proven.select("doc_id", "leaf", "subroot", root.alias("root"), merkle.path_digest().alias("proof_sha256"),
+                          merkle.folded(F.coalesce("changed", "leaf")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == root))

@@ -33,9 +33,10 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of each word in the text's UTF-8 bytes."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
+def words(text: str | None, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word in the text's UTF-8 bytes; without ``fold``, A-Z stay as they are."""
+    encoded = (text or "").encode("utf-8", "replace")
+    data = np.frombuffer(encoded.lower() if fold else encoded, np.uint8)
     gap = np.ones(len(data) + 2, bool)  # also before and after the text
     np.logical_or(data == 32, (data - np.uint8(9)) <= 4, out=gap[1:-1])
     edges = np.flatnonzero(gap[1:] != gap[:-1])
