@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("productlines", "offices", "employees", "customers", "products", "order_headers",
-          "orderdetails", "payments")
+          "orderdetails", "payments", "customer_snapshots", "payment_arrivals")
 
 
 def duckdb_rows(sql: str, table_dir: str) -> list[tuple]:

@@ -4,13 +4,26 @@ Pairs are found by name: ``NAME_SQL`` in a module is the expected result of
 ``run_name`` in the same module.
 """
 
+import math
+
 import pytest
 
-from lakemart.plans import analytics, baskets, data_quality, estimates, maintenance, row_measures
-from lakemart.plans import stages
-from tests.helpers import assert_matches_sql
+from lakemart.plans import (
+    analytics,
+    baskets,
+    customer_history,
+    data_quality,
+    estimates,
+    maintenance,
+    row_measures,
+    sales_table,
+    settlement,
+    stages,
+)
+from tests.helpers import assert_matches_sql, duckdb_rows
 
-MODULES = (row_measures, analytics, data_quality, maintenance, stages, estimates, baskets)
+MODULES = (row_measures, analytics, data_quality, maintenance, stages, estimates, baskets,
+           customer_history, settlement, sales_table)
 
 PAIRS = [(getattr(m, "run_" + n[:-4].lower()), getattr(m, n))
          for m in MODULES for n in sorted(dir(m))
@@ -21,6 +34,19 @@ SLOW = {"run_end_to_end_refresh", "run_external_table", "run_catalog_register",
         "run_publish_marts"}
 
 
+#: Shares of revenue that no decimal holds exactly.
+INEXACT = {"run_revenue_bridge"}
+
+
+def assert_job(spark, folder, job, sql):
+    if job.__name__ not in INEXACT:
+        return assert_matches_sql(job(spark, folder), sql, folder)
+    found, expected = sorted(map(tuple, job(spark, folder).collect())), sorted(duckdb_rows(sql, folder))
+    assert len(found) == len(expected) > 0
+    for row, other in zip(found, expected):
+        assert all(x == y or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5) for x, y in zip(row, other)), (row, other)
+
+
 def test_every_sql_constant_has_a_job():
     names = {n for m in MODULES for n in dir(m) if n.endswith("_SQL") and not n.startswith("_")}
     assert len(PAIRS) == len(names)
@@ -28,7 +54,7 @@ def test_every_sql_constant_has_a_job():
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__[4:] for j, _ in PAIRS])
 def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+    assert_job(spark, odd_dir, job, sql)
 
 
 FAST = [(j, s) for j, s in PAIRS if j.__name__ not in SLOW]
@@ -36,4 +62,4 @@ FAST = [(j, s) for j, s in PAIRS if j.__name__ not in SLOW]
 
 @pytest.mark.parametrize("job,sql", FAST, ids=[j.__name__[4:] for j, _ in FAST])
 def test_job_matches_expected_sql_mid_scale(spark, sf_mid, job, sql):
-    assert_matches_sql(job(spark, sf_mid), sql, sf_mid)
+    assert_job(spark, sf_mid, job, sql)
