@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from lakemart.plans import marts
 from lakemart.sources.workspace import new_run_dir
-from lakemart.streaming import fulfillment, revenue
+from lakemart.streaming import closing, fulfillment, revenue
 
 D = dt.date
 PAYMENTS = "customerNumber bigint, checkNumber string, paymentDate date, amount decimal(10,2)"
@@ -69,3 +69,20 @@ def test_daily_revenue_drops_payments_after_their_day_closed(spark):
     got = {r.payment_day: (r.revenue, r.payments) for r in spark.read.parquet(out).collect()}
     assert got[D(2024, 1, 2)] == (10.0, 1)  # the late 99.00 arrived after the day closed
     assert set(got) == {D(2024, 1, d) for d in range(1, 11)}  # 20 January is still open
+
+
+def test_days_close_by_arrival_and_only_late_payments_are_dropped(spark):
+    """Made-up arrivals: a post-dated payment, one at the end of the allowance and one a day after it."""
+    root = new_run_dir(spark, "closing-test")
+    inbox, out, ckpt = (os.path.join(root, p) for p in ("inbox", "out", "ckpt"))
+    parts = [
+        [(D(2024, 1, 1), D(2024, 1, 1), 10), (D(2024, 1, 2), D(2024, 2, 20), 7), (D(2024, 1, 4), D(2024, 1, 2), 5)],
+        [(D(2024, 1, 4), D(2024, 1, 1), 20), (D(2024, 1, 5), D(2024, 1, 1), 99), (D(2024, 1, 5), D(2024, 1, 2), -1), (D(2024, 1, 5), None, 3)],
+        [(D(2024, 1, 9), D(2024, 1, 9), 1)],
+    ]
+    for i, rows in enumerate(parts):
+        rows = [(i, arrived, 1, "A", paid, Decimal(amount)) for arrived, paid, amount in rows]
+        spark.createDataFrame(rows, closing.ARRIVALS_SCHEMA).write.parquet(os.path.join(inbox, f"f{i}"))
+        closing.start_closed_days(spark, os.path.join(inbox, "*"), out, ckpt, allowance=3).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(D(2024, 1, 1), 30.0, 2), (D(2024, 1, 2), 4.0, 2)]
