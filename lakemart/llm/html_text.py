@@ -9,8 +9,9 @@ container is widened to the article around it, with its headline and lead.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +32,13 @@ DROPPED_WORDS = frozenset(
     "nav navbar navigation newsletter notice notification notifications pager pagination popup promo promotion "
     "promotions recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget widgets".split())
+#: Names of an element that holds content, whatever else it is called.
+CONTENT_NAMES = frozenset("article content entry entry-content hentry post post-content story".split())
+#: Score of prose for which a page that would lose all its text is read whole.
+LEAST_PROSE = 200
+#: Hosts whose paths are sent to all tasks at most; the pages of more are dealt by host and SALTS.
+SENT_HOSTS = 100_000
+SALTS = 32
 #: Elements within a line of text; every other one ends a block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -46,40 +54,82 @@ SHARES = (1.0, 0.6, 0.36, 0.2)
 _END_TAG = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
 
 
-def _judge(element: tuple[str, tuple]) -> tuple[bool, str]:
-    """Whether an element of this tag and attributes is dropped anywhere, and its step in a generalised path."""
+def _unwanted(token: str) -> bool:
+    """Whether one class, id or role names a part around the article.
+
+    ``has-sidebar`` or ``no-comments`` say what an element has, not what it is, and
+    ``content-sidebar-wrap`` is the content with a sidebar.
+    """
+    words = [w for w in re.split(r"[^a-z]+", token) if w]
+    return bool(words) and words[0] not in ("has", "no", "with", "without", "content") and not DROPPED_WORDS.isdisjoint(words)
+
+
+def _judge(element: tuple[str, tuple]) -> tuple[bool, bool, str]:
+    """Whether an element is dropped for its tag or state, or for its names, and its step in a generalised path.
+
+    One that is also called a post or the like isn't dropped for its other names.
+    """
     tag, attrs = element
-    marks = [v.lower() for k, v in attrs if v and k in ("class", "id", "role")]
-    words = {w for mark in marks for w in re.split(r"[^a-z]+", mark)}
-    dropped = (tag in DROPPED_TAGS or tag not in ("html", "body", "main", "article") and not words.isdisjoint(DROPPED_WORDS)
-               or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
+    tokens = [x for k, v in attrs if v and k in ("class", "id", "role") for x in v.lower().split()]
+    named = (tag not in ("html", "body", "main", "article") and CONTENT_NAMES.isdisjoint(tokens) and any(map(_unwanted, tokens)))
+    never = tag in DROPPED_TAGS or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
     classes = sorted({re.sub(r"\d+", "0", c) for k, v in attrs if k == "class" and v for c in v.lower().split()})
-    return dropped, ".".join([tag, *classes])
+    return never, named, ".".join([tag, *classes])
+
+
+class _Element:
+    """An open or closed element; ``first`` and ``end`` bound its blocks in the page's list."""
+
+    __slots__ = ("tag", "step", "around", "place", "first", "end", "in_article")
+
+    def __init__(self, tag: str, step: str, around: _Element | None, first: int):
+        self.tag, self.step, self.around, self.first, self.end = tag, step, around, first, None
+        self.in_article = tag == "article" or around is not None and around.in_article
+        # Stands for the whole path, which is spelt out for the winner only.
+        self.place = hash((around and around.place, step))
+
+    def path(self) -> str:
+        steps, element = [], self
+        while element is not None:
+            steps.append(element.step)
+            element = element.around
+        return "/".join(reversed(steps))
+
+
+def _place(path: str) -> int | None:
+    place = None
+    for step in path.split("/"):
+        place = hash((place, step))
+    return place
 
 
 class _Page(HTMLParser):
-    """Blocks of text outside the dropped parts, each with the elements around it."""
+    """Blocks of text outside the dropped parts, each with the innermost element around it."""
 
     #: Tags repeat from page to page: what start tags were parsed to (kept below), and how elements were judged.
     parsed = Memo(lambda source: None, 50_000)
     judged = Memo(_judge, 50_000)
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, by_name: bool = True):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, str]] = []  # tag, number, path
+        self.by_name = by_name
+        self.stack: list[tuple[str, _Element | None]] = []  # tag, and the innermost element that isn't inline
+        self.open: Counter[str] = Counter()
         self.dropping: int | None = None  # depth of the dropped element
-        self.blocks: list[tuple[str, int, tuple]] = []  # text, characters in links, elements
+        self.blocks: list[tuple[str, int, _Element | None]] = []  # text, characters in links, element
+        self.elements: list[_Element] = []
         self.parts: list[str] = []
-        self.linked = self.numbers = 0
+        self.linked = 0
         self.feed(html)
         self.close()
         self.flush()
+        self.cut(0)
 
     def flush(self) -> None:
         if not self.parts:
             return
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.linked, tuple(x for x in self.stack if x[0] not in INLINE_TAGS)))
+            self.blocks.append((text, self.linked, self.stack[-1][1] if self.stack else None))
         self.parts, self.linked = [], 0
 
     def updatepos(self, i: int, j: int) -> int:
@@ -112,13 +162,14 @@ class _Page(HTMLParser):
             self.end_open(ENDED_BY.get(tag, set()) | {"p"})
         if tag in VOID_TAGS:
             return
-        dropped, step = self.judged[tag, tuple(attrs)]
-        if tag == "header" and not dropped:
-            dropped = all(x[0] != "article" for x in self.stack)
-        self.numbers += 1
-        around = self.stack[-1][2] if self.stack else None
-        path = (around or "") if tag in INLINE_TAGS else step if around is None else f"{around}/{step}"
-        self.stack.append((tag, self.numbers, path))
+        never, named, step = self.judged[tag, tuple(attrs)]
+        around = self.stack[-1][1] if self.stack else None
+        dropped = never or named and self.by_name or tag == "header" and not (around and around.in_article)
+        if tag not in INLINE_TAGS:
+            around = _Element(tag, step, around, len(self.blocks))
+            self.elements.append(around)
+        self.stack.append((tag, around))
+        self.open[tag] += 1
         if dropped and self.dropping is None:
             self.dropping = len(self.stack)
 
@@ -133,6 +184,10 @@ class _Page(HTMLParser):
                 return None
 
     def cut(self, depth: int) -> None:
+        for tag, element in self.stack[depth:]:
+            self.open[tag] -= 1
+            if tag not in INLINE_TAGS:
+                element.end = len(self.blocks)
         del self.stack[depth:]
         if self.dropping is not None and len(self.stack) < self.dropping:
             self.dropping = None
@@ -140,6 +195,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self.flush()
+        if not self.open[tag]:
+            return
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
                 return self.cut(depth)
@@ -149,54 +206,74 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.dropping is None:
             self.parts.append(data)
-            if any(x[0] == "a" for x in self.stack):
+            if self.open["a"]:
                 self.linked += len(data)
 
-    def scores(self) -> dict[tuple[int, str], float]:
-        """Prose held by each container: text outside links, counting less the deeper it lies."""
-        found: dict[tuple[int, str], float] = defaultdict(float)
-        for text, linked, around in self.blocks:
-            containers = [x for x in around if x[0] not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "html")]
-            for (tag, number, path), share in zip(reversed(containers), SHARES):
-                found[number, path] += share * max(0, len(text) - 2 * linked) * (1.5 if tag in ("article", "main") else 1)
-        return found
+    def best(self) -> tuple[_Element | None, float]:
+        """The container with the most prose: text outside links, counting less the deeper it lies."""
+        found: dict[_Element, float] = defaultdict(float)
+        for text, linked, element in self.blocks:
+            shares = iter(SHARES)
+            while element is not None:
+                if element.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "html"):
+                    if (share := next(shares, None)) is None:
+                        break
+                    found[element] += share * max(0, len(text) - 2 * linked) * (1.5 if element.tag in ("article", "main") else 1)
+                element = element.around
+        if not found:
+            return None, 0.0
+        return max(found.items(), key=lambda x: (x[1], -x[0].first))
 
     def best_path(self) -> tuple[str, float]:
-        scores = self.scores()
-        if not scores:
-            return "", 0.0
-        (number, path), score = max(scores.items(), key=lambda x: (x[1], -x[0][0]))
-        return self.widened(number, path), score
-
-    def widened(self, number: int, path: str) -> str:
-        """The path of the innermost article or main around a container, or else of the outermost one that adds only prose."""
-        around = next(x for _, _, x in self.blocks if any(y[1] == number for y in x))
-        outer = [x for x in around if x[1] <= number and x[0] not in ("html", "body")]
-        for tag, _, step in reversed(outer):
-            if tag in ("article", "main"):
-                return step
-        for _, wider, step in outer:
-            added = [(text, linked) for text, linked, x in self.blocks
-                     if any(y[1] == wider for y in x) and all(y[1] != number for y in x)]
-            if all(2 * linked < len(text) for text, linked in added):
-                return step
-        return path
+        best, score = self.best()
+        return (self.widened(best).path(), score) if best else ("", 0.0)
+
+    def widened(self, best: _Element) -> _Element:
+        """The innermost article or main around a container, or else the outermost one that adds only prose."""
+        around, element = [], best
+        while element is not None:
+            if element.tag in ("article", "main"):
+                return element
+            if element.tag not in ("html", "body"):
+                around.append(element)
+            element = element.around
+        # Blocks that are mostly links, up to each place in the page.
+        listed = [0, *accumulate(2 * linked >= len(text) for text, linked, _ in self.blocks)]
+        links = lambda x: listed[x.end] - listed[x.first]
+        return next((x for x in reversed(around) if links(x) == links(best)), best)
 
     def text_at(self, path: str) -> str:
         """All blocks inside elements of the path, or of the whole page if it is empty, in page order, one to a line."""
-        return "\n".join(text for text, _, around in self.blocks if not path or any(x[2] == path for x in around))
+        if not path:
+            return "\n".join(text for text, _, _ in self.blocks)
+        place, done, found = _place(path), 0, []
+        for element in self.elements:
+            if element.place == place:
+                found += [text for text, _, _ in self.blocks[max(done, element.first):element.end]]
+                done = max(done, element.end)
+        return "\n".join(found)
+
+
+def _page(html: str) -> _Page:
+    """A page without its unwanted parts. If their names leave it without any text but it has prose, names don't count."""
+    page = _Page(html)
+    if not page.blocks:
+        whole = _Page(html, by_name=False)
+        if whole.best()[1] >= LEAST_PROSE:
+            return whole
+    return page
 
 
 def best_container(html: str | None) -> tuple[str, float]:
     """The generalised path of the page's best container and its score."""
-    return _Page(html).best_path() if html else ("", 0.0)
+    return _page(html).best_path() if html else ("", 0.0)
 
 
 def main_text(html: str | None, path: str | None = None) -> str:
     """The text at the path, or, if the page has none there, in the page's own best container."""
     if not html:
         return ""
-    page = _Page(html)
+    page = _page(html)
     return (path and page.text_at(path)) or page.text_at(page.best_path()[0])
 
 
@@ -204,7 +281,7 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", text:
     """Add the main text of every page; the page's other columns stay.
 
     A page without html, or without text outside the dropped parts, gets an empty
-    text. Pages without a url vote together, as one host.
+    text. Pages without a url vote together, as one host. Columns named _host, _path or _salt are lost.
     """
     ship_package(pages.sparkSession)
 
@@ -222,5 +299,10 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", text:
     votes = (pages.select(host.alias("_host"), vote(F.col(f"`{html}`")).alias("vote"))
              .where("vote.path <> ''").groupBy("_host", "vote.path").agg(F.count("*").alias("pages"), F.sum(F.round("vote.score")).alias("score")))
     winners = cut_lineage(votes.groupBy("_host").agg(F.max_by("path", F.struct("pages", "score", "path")).alias("_path")))
-    return (pages.withColumn("_host", host).join(winners, "_host", "left")
-            .withColumn(text, read(F.col(f"`{html}`"), F.col("_path"))).drop("_host", "_path"))
+    placed = pages.drop("_host", "_path", "_salt").withColumn("_host", host)
+    if winners.count() <= SENT_HOSTS:
+        placed = placed.join(F.broadcast(winners), "_host", "left")
+    else:  # a host may have many of the pages
+        salted = winners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        placed = placed.withColumn("_salt", F.pmod(F.xxhash64(html), F.lit(SALTS)).cast("int")).join(salted, ["_host", "_salt"], "left").drop("_salt")
+    return placed.withColumn(text, read(F.col(f"`{html}`"), F.col("_path"))).drop("_host", "_path")

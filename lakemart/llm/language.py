@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakemart.llm.memo import used_by
 from lakemart.llm.shipping import ship_package
 
 #: Bits of a place in the vectors.
@@ -28,8 +29,8 @@ SAMPLE_PER_LANGUAGE = 300
 CENTROIDS_PER_LANGUAGE = 3
 #: A text is rejected if its cosine is below this share of what nearly all training texts of that centroid reach ...
 REJECTION_SHARE = 0.5
-#: ... but only a text of at least so many characters: a short one's vector says little.
-REJECTION_CHARS = 200
+#: ... and less for a short text, whose vector says little: half of it for one of so many characters.
+HALF_CHARS = 200
 UNKNOWN = "und"
 
 _LETTER = regex.compile(r"\p{L}")
@@ -66,7 +67,7 @@ class LanguageModel:
         cosines = self.centroids @ self.vector(text)
         best = int(cosines.argmax())
         score = float(min(1.0, max(0.0, cosines[best])))
-        return self.languages[best], score, bool(len(text) >= REJECTION_CHARS and score < self.least[best])
+        return self.languages[best], score, bool(score < self.least[best] * len(text) / (len(text) + HALF_CHARS))
 
 
 def fit_centroids(texts: list[str], languages: list[str]) -> LanguageModel:
@@ -126,6 +127,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", pre
 
     @F.pandas_udf("pred string, score double, rejected boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        used_by("language")
         for texts in batches:
             yield pd.DataFrame([shared.value.predict(x) for x in texts], columns=["pred", "score", "rejected"])
 

@@ -1,9 +1,27 @@
-"""A bounded cache for work that repeats from text to text."""
+"""Bounded caches for work that repeats from text to text.
+
+Spark reuses Python workers, so what one operator keeps between its tasks would
+still fill memory when the next operator runs. Operators with large caches register how to
+free them, and each operator says so when it starts to use a worker.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+_free: dict[str, Callable[[], None]] = {}
+
+
+def keeps_between_tasks(operator: str, free: Callable[[], None]) -> None:
+    """Have ``free`` called once another operator runs in this worker."""
+    _free[operator] = free
+
+
+def used_by(operator: str) -> None:
+    """Free what all other operators keep in this worker."""
+    for name in [x for x in _free if x != operator]:
+        _free.pop(name)()
+
 
 class Memo(dict):
     """A cache filled by ``compute`` on first use; when it holds ``entries`` it starts anew.

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from lakemart.llm.memo import keeps_between_tasks, used_by
 from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
 
@@ -108,6 +109,7 @@ class ChunkTokenizer:
 @lru_cache(maxsize=2)
 def chunk_tokenizer(tokenizer_json: bytes) -> ChunkTokenizer:
     """A worker builds it once and keeps what it knows between tasks."""
+    keeps_between_tasks("packing", chunk_tokenizer.cache_clear)
     return ChunkTokenizer(tokenizer_json)
 
 
@@ -189,6 +191,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_id: int = 2
     names = schema.fieldNames()
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used_by("packing")
         packer, encode = Packer(size), chunk_tokenizer(vocabulary.value).encode
         first = TaskContext.get().partitionId() << 33
         made = 0

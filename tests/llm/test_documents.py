@@ -1,4 +1,5 @@
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,31 @@ def test_languages_of_odd_texts(spark):
     assert strange[2] and not model.predict("the dog and the cat " * 20)[2]
     nothing = language.fit(documents(spark, ["a"]).withColumn("lang", F.lit(None).cast("string")))
     assert nothing.predict("text") == ("und", 0.0, True)
+
+
+def test_names_that_only_mention_a_sidebar_lose_no_article():
+    """Made-up pages in the layouts of common blog themes."""
+    body = "".join(f"<p>{'A long paragraph of the body. ' * 10}</p>" for _ in range(5))
+    rest = f"<div class='widget sidebar'>Side {'text ' * 50}</div><div class='post-comments'><p>{'Comment by a reader. ' * 200}</p></div>"
+    for wrap in ('id="content-sidebar-wrap"', 'class="content has-sidebar"', 'class="entry no-comments"', 'class="post share-price"'):
+        page = f"<body><div class=nav>Menu</div><div {wrap}><h1>Headline</h1>{body}</div>{rest}</body>"
+        text = html_text.main_text(page, html_text.best_container(page)[0])
+        assert text.startswith("Headline\nA long") and text.count("\n") == 5 and "Side" not in text and "reader" not in text
+    alone = f"<body><div class=widget>{body}</div></body>"
+    assert html_text.main_text(alone).count("\n") == 4
+    assert html_text.main_text("<body><div class=cookie-notice>We use cookies.</div></body>") == ""
+
+
+def test_deeply_nested_pages_take_linear_time():
+    page = "<div>text</b></p> " * 20000
+    started = time.process_time()
+    assert html_text.main_text(page, html_text.best_container(page)[0]).count("text") == 20000
+    assert time.process_time() - started < 5
+
+
+def test_pages_of_many_hosts_and_clashing_columns(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "SENT_HOSTS", 0)
+    pages = spark.createDataFrame([(i, f"http://h{i % 3}.example/", f"<main><p>Text {i}</p></main>", "x") for i in range(20)],
+                                  "page_id long, url string, html string, _host string")
+    assert {x["page_id"]: x["main_text"] for x in html_text.with_main_text(pages).collect()} == {i: f"Text {i}" for i in range(20)}
+    assert html_text.with_main_text(pages.limit(0)).collect() == []
