@@ -16,14 +16,13 @@ from lakemart.sources.tables import join_path, read_source
 from lakemart.sources.workspace import new_run_dir
 
 
-#: Column with each row's number. Rows of smaller ids come first, and those without id last.
+#: Column with each row's number, in the order in which the table is read. One of that name in the input is replaced.
 ROW = "_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ROW each, which holds once it is written out."""
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id())
+    """The documents with a unique ROW each, which holds once it is written out. No text moves."""
+    return docs.drop(ROW).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -34,15 +33,23 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language of the labelled ones; number the others."""
-    judged = language.with_language(numbered(docs), language.fit(docs), prefix="_judged_")
-    return judged.where("not _judged_rejected").select(*[F.col(f"`{x}`") for x in docs.columns], ROW)
+    """Drop documents that are in no language of the labelled ones; number the others.
+
+    The shorter a text, the less it takes to stay. Without any label there is nothing to judge by, and all stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return numbered(docs)
+    judged = language.with_language(numbered(docs), model, prefix="_judged_")
+    return judged.where("not _judged_rejected").select(*[F.col(f"`{x}`") for x in docs.columns if x != ROW], ROW)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave lines that three documents or more share in the last of them only; drop documents left without words."""
     common = line_index.common_lines(line_index.references(docs, key=ROW))
-    return _like(docs, line_index.drop_common_lines(docs, common, key=ROW)).where(F.col("text").rlike(r"\S"))
+    own = {x: f"_own_{x}" for x in ("n_lines", "n_dropped") if x in docs.columns}  # the operator adds columns of these names
+    changed = line_index.drop_common_lines(docs.withColumnsRenamed(own), common, key=ROW).drop("n_lines", "n_dropped")
+    return _like(docs, changed.withColumnsRenamed({kept: x for x, kept in own.items()})).where(F.col("text").rlike(r"\S"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +65,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining token in a training sequence."""
-    return packing.pack(docs.drop(ROW), tokenizer_file("word_bpe_49k.json"))
+    """Place every remaining token in a training sequence; ROW tells apart documents that share an id."""
+    packed = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), key=ROW)
+    return docs.select("doc_id", ROW).join(packed, ROW)
 
 
 STAGES = [
