@@ -71,23 +71,27 @@ FROM a FULL JOIN p USING (customerNumber)
 """
 
 
-def days_to_pay(order_headers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Mean days from each customer's orders to the next payment made on that day or later.
+def next_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The next payment day for each customer's order days: ``customerNumber, day, orders, next_paid``.
 
-    Orders and payments shrink to one row per customer and day first. So the ordered pass
-    that finds the next payment has as many rows for a customer as the calendar has days, at most.
+    ``orders`` has ``customerNumber, orderDate`` and ``payments`` ``customerNumber, paymentDate``. Both shrink to one
+    row per customer and day first. So the ordered pass that finds the next payment has as many
+    rows for a customer as the calendar has days, at most.
     """
-    ordered = live_orders(order_headers).select("customerNumber", F.col("orderDate").alias("day"), F.lit(1).alias("_order"), F.lit(None).cast("date").alias("_paid"))
-    paid = (payments.where((F.col("amount") > 0) & F.col("paymentDate").isNotNull())
-            .select("customerNumber", F.col("paymentDate").alias("day"), F.lit(0).alias("_order"), F.col("paymentDate").alias("_paid")))
-    days = ordered.unionByName(paid).groupBy("customerNumber", "day").agg(F.sum("_order").alias("_orders"), F.max("_paid").alias("_paid"))
+    ordered = orders.select("customerNumber", F.col("orderDate").alias("day"), F.lit(1).alias("_order"), F.lit(None).cast("date").alias("_paid"))
+    paid = payments.select("customerNumber", F.col("paymentDate").alias("day"), F.lit(0).alias("_order"), F.col("paymentDate").alias("_paid"))
+    days = ordered.unionByName(paid).groupBy("customerNumber", "day").agg(F.sum("_order").alias("orders"), F.max("_paid").alias("_paid"))
     onwards = Window.partitionBy("customerNumber").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = days.withColumn("_next", F.min("_paid").over(onwards)).where("_orders > 0")
-    wait = F.col("_orders") * days_between("_next", "day")
-    covered = F.sum(F.when(F.col("_next").isNotNull(), F.col("_orders")))
+    return days.withColumn("next_paid", F.min("_paid").over(onwards)).where("orders > 0").drop("_paid")
+
+
+def days_to_pay(order_headers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Mean days from each customer's orders to the next payment made on that day or later."""
+    answered = next_payments(live_orders(order_headers), payments.where((F.col("amount") > 0) & F.col("paymentDate").isNotNull()))
+    covered = F.sum(F.when(F.col("next_paid").isNotNull(), F.col("orders")))
     return answered.groupBy("customerNumber").agg(
-        F.sum("_orders").alias("orders"), F.sum(F.when(F.col("_next").isNull(), F.col("_orders")).otherwise(0)).alias("unpaid_orders"),
-        (F.sum(wait) / covered).alias("mean_days_to_pay"))
+        F.sum("orders").alias("orders"), F.sum(F.when(F.col("next_paid").isNull(), F.col("orders")).otherwise(0)).alias("unpaid_orders"),
+        (F.sum(F.col("orders") * days_between("next_paid", "day")) / covered).alias("mean_days_to_pay"))
 
 
 DAYS_TO_PAY_SQL = """

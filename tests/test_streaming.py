@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from lakemart.plans import marts
 from lakemart.sources.workspace import new_run_dir
-from lakemart.streaming import closing, fulfillment, revenue
+from lakemart.streaming import awaited, closing, fulfillment, revenue
 
 D = dt.date
 PAYMENTS = "customerNumber bigint, checkNumber string, paymentDate date, amount decimal(10,2)"
@@ -86,3 +86,28 @@ def test_days_close_by_arrival_and_only_late_payments_are_dropped(spark):
         closing.start_closed_days(spark, os.path.join(inbox, "*"), out, ckpt, allowance=3).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(D(2024, 1, 1), 30.0, 2), (D(2024, 1, 2), 4.0, 2)]
+
+
+def test_orders_wait_for_their_payments_whichever_stream_is_ahead(spark):
+    """Made-up orders and arrivals; the same result whether orders, payments or neither come first."""
+    orders = [(1, D(2024, 1, 1), 7, "Shipped"), (1, D(2024, 1, 1), 7, "Shipped"), (2, D(2024, 1, 5), 7, "Shipped"), (3, D(2024, 1, 6), 8, "Shipped"),
+              (4, D(2024, 1, 7), 7, "Cancelled"), (5, D(2024, 1, 31), 7, "Shipped"), (6, D(2024, 3, 30), 7, "Shipped")]
+    paid = [(D(2024, 1, 2), 8, D(2024, 1, 6), 5), (D(2024, 1, 3), 7, D(2024, 1, 3), -5), (D(2024, 1, 20), 7, D(2024, 1, 4), 5),  # post-dated, refund, too late
+            (D(2024, 2, 7), 7, D(2024, 1, 31), 5), (D(2024, 2, 8), 7, D(2024, 2, 5), 5), (D(2024, 3, 9), 7, D(2024, 3, 9), 5)]
+    order_rows = [(n, day, day, None, status, None, customer) for n, day, customer, status in orders]
+    paid_rows = [(i, arrived, customer, "A", day, Decimal(amount)) for i, (arrived, customer, day, amount) in enumerate(paid)]
+    expected = [(1, 7, D(2024, 1, 1), D(2024, 1, 31)), (2, 7, D(2024, 1, 5), D(2024, 1, 31)), (3, 8, D(2024, 1, 6), D(2024, 1, 6)), (5, 7, D(2024, 1, 31), D(2024, 1, 31))]
+    for name, steps in {"orders first": [(7, 0), (0, 6)], "payments first": [(0, 6), (1, 0), (6, 0)], "together": [(3, 3), (4, 3)]}.items():
+        root = new_run_dir(spark, "awaited-test")
+        inbox, arrivals = os.path.join(root, "orders"), os.path.join(root, "arrivals")
+        for folder, schema in ((inbox, fulfillment.ORDERS_SCHEMA), (arrivals, closing.ARRIVALS_SCHEMA)):
+            spark.createDataFrame([], schema).write.parquet(os.path.join(folder, "start"))
+        done = [0, 0]
+        for i, step in enumerate(steps):
+            for k, (folder, rows, schema) in enumerate(((inbox, order_rows, fulfillment.ORDERS_SCHEMA), (arrivals, paid_rows, closing.ARRIVALS_SCHEMA))):
+                if step[k]:
+                    spark.createDataFrame(rows[done[k]:done[k] + step[k]], schema).coalesce(1).write.parquet(os.path.join(folder, f"f{i}"))
+                    done[k] += step[k]
+            awaited.start_order_payments(spark, os.path.join(inbox, "*"), os.path.join(arrivals, "*"), os.path.join(root, "out"),
+                                         os.path.join(root, "checkpoint")).awaitTermination()
+        assert sorted(map(tuple, awaited.decided_orders(spark, os.path.join(root, "out")).collect())) == expected, name
