@@ -22,26 +22,31 @@ import sys
 from lakemart.plans import (
     analytics,
     baskets,
+    customer_history,
     data_quality,
     estimates,
     maintenance,
     marts,
     models,
     organisation,
+    recommendations,
     row_measures,
+    sales_table,
+    settlement,
     stages,
 )
 from lakemart.session import build_session
 
 REPORT_MODULES = (marts, row_measures, analytics, data_quality, maintenance, organisation,
-                  baskets, estimates, models, stages)
+                  baskets, estimates, models, stages, customer_history, settlement, sales_table,
+                  recommendations)
 
 
 def reports() -> dict:
     out = {}
     for module in REPORT_MODULES:
         for name in dir(module):
-            if name.startswith("run_"):
+            if name.startswith("run_") and getattr(module, name).__module__ == module.__name__:
                 out[name[4:]] = getattr(module, name)
     return out
 

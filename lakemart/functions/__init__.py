@@ -13,8 +13,6 @@ from lakemart.functions.measures import (
     days_between,
     line_revenue,
     money,
-    exact_sum,
-    money_sum,
     month_bucket,
 )
 
@@ -29,7 +27,5 @@ __all__ = [
     "days_between",
     "line_revenue",
     "money",
-    "exact_sum",
-    "money_sum",
     "month_bucket",
 ]

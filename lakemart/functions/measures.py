@@ -23,16 +23,6 @@ def money(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 
 
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of a money column, returned as double."""
-    return F.sum(money(c)).cast("double")
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Exact decimal sum of an already exact expression (such as line revenue)."""
-    return F.sum(_col(c))
-
-
 def month_bucket(d: Column | str) -> Column:
     """Calendar month of a date as ``yyyy-MM`` text; NULL stays NULL."""
     return F.date_format(_col(d), "yyyy-MM")

@@ -84,7 +84,7 @@ def customer_segments(payments: DataFrame, k: int = 5, seed: int = 7) -> DataFra
     while True:  # distances only shrink, so this ends
         means = {r.segment: (r.r, r.f, r.m) for r in
                  feats.groupBy(_nearest(centres).alias("segment")).agg(*[F.avg(c).alias(c) for c in "rfm"]).collect()}
-        moved = [means.get(i, centres[i]) for i in range(k)]
+        moved = [means.get(i, centres[i]) for i in range(len(centres))]
         # Sums of doubles differ in their last digits from run to run.
         if all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for x, y in zip(centres, moved) for a, b in zip(x, y)):
             break

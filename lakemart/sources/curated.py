@@ -30,8 +30,6 @@ def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
 
 
 # The zone-specific names used by the pipeline.
-write_curated = write_parquet
-read_curated = read_parquet
 
 
 def write_mart(df: DataFrame, path: str) -> None:
