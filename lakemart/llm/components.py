@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.sources.workspace import cut_lineage
+from lakemart.sources.workspace import new_run_dir
+
+
+def materialised(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read back.
+
+    Unlike a checkpoint, a table has its true size. Checkpoints inherit estimates, which joins multiply: after some
+    rounds of a loop, planning with these numbers takes longer than the work.
+    """
+    path = new_run_dir(rows.sparkSession, "groups")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,16 +26,16 @@ def components(links: DataFrame) -> DataFrame:
     fixed order, and the links are redrawn between what remains. Chains shrink by a
     constant share too, as the order has nothing to do with the ids.
     """
-    edges = cut_lineage(links.select("a", "b").where("a <> b").distinct())
+    edges = materialised(links.select("a", "b").where("a <> b").distinct())
     ids = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
-    members = cut_lineage(ids.select("id", F.col("id").alias("label")))
+    members = materialised(ids.select("id", F.col("id").alias("label")))
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        joined = cut_lineage(both.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b")).select(
+        joined = materialised(both.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b")).select(
             F.col("a").alias("label"),
             F.when(F.xxhash64("b") < F.xxhash64("a"), F.col("b")).otherwise(F.col("a")).alias("next")))
-        members = cut_lineage(members.join(joined, "label", "left").select("id", F.coalesce("next", "label").alias("label")))
-        edges = cut_lineage(
+        members = materialised(members.join(joined, "label", "left").select("id", F.coalesce("next", "label").alias("label")))
+        edges = materialised(
             edges.join(joined.select(F.col("label").alias("a"), F.col("next").alias("c")), "a")
             .join(joined.select(F.col("label").alias("b"), F.col("next").alias("d")), "b")
             .select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).where("a <> b").distinct())

@@ -1,14 +1,18 @@
 """Near duplicates by bottom-k sketches from one hash function.
 
 A document's sketch holds the smallest hashes of its word shingles. Documents that
-retain the same three neighbouring values meet in an inverted list. Their sketches'
-union then gives an estimate of the similarity, and pairs that may be similar are
-confirmed on their full sets. Links join documents into groups.
+retain the same three neighbouring values meet in an inverted list. There the union of
+two sketches gives an estimate of the similarity, and those that may be similar form a
+cloud. Inside each cloud, full sets decide.
+
+Both steps compare documents in blocks of bounded size. A block passes on only links
+that join what was still apart, so that a group of n documents gives about n links, not
+all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,31 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.llm.components import components
+from lakemart.llm.components import components, materialised
 from lakemart.llm.shingles import shingle_set
 from lakemart.llm.shipping import ship_package
-from lakemart.sources.workspace import cut_lineage
 
 #: Values in a sketch. Two sets of similarity 0.8 share no three neighbouring ones about once in a million
 #: times; sets that fit into a sketch as a whole always share some.
 SKETCH = 40
-#: In lists of up to so many documents all are compared with each other. In longer ones, of large groups or very
-#: common phrases, each is compared with the list's centre and with the most central and the smallest document of one
-#: of LEADERS shares of it; similar documents share some 20 lists and so meet in most shares. What these links leave
-#: apart is compared in full afterwards.
-LISTED = 40
-LEADERS = 8
-#: Documents of a long list that one task compares with as many others.
-BLOCK = 512
-#: Estimates may be so much too low; over four standard errors.
-MARGIN = 0.25
+#: Percent by which estimates may be too low; about four standard errors.
+MARGIN = 25
+#: Hashes, of sketches or full sets, that one block holds; a single larger set is a block by itself.
+BLOCK = 1 << 18
 
 
 def sketches(docs: DataFrame, length: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``id, size, digest, sketch`` of every document: the set's size, its fingerprint and smallest hashes."""
+    """``id, mark, size, node, sketch`` of every document: its text's hash, its set's size, fingerprint and smallest hashes."""
     ship_package(docs.sparkSession)
-    schema = T.StructType([T.StructField("id", docs.schema[key].dataType), T.StructField("size", T.LongType()),
-                           T.StructField("digest", T.BinaryType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
+    schema = T.StructType([T.StructField("id", docs.schema[key].dataType), T.StructField("mark", T.LongType()), T.StructField("size", T.LongType()),
+                           T.StructField("node", T.BinaryType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -49,11 +46,16 @@ def sketches(docs: DataFrame, length: int, text: str = "text", key: str = "doc_i
             for text in batch["text"]:
                 found = shingle_set(text, length)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), found[:SKETCH]))
-            out = pd.DataFrame(rows, columns=["size", "digest", "sketch"])
+            out = pd.DataFrame(rows, columns=["size", "node", "sketch"])
             out.insert(0, "id", batch["id"].to_numpy())
+            out.insert(1, "mark", batch["mark"].to_numpy())
             yield out
 
-    return docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).mapInPandas(sketch, schema)
+    return _texts(docs, text, key).mapInPandas(sketch, schema)
+
+
+def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
+    return docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text")).withColumn("mark", F.xxhash64("text"))
 
 
 def _keys(sketch: str) -> Column:
@@ -66,138 +68,110 @@ def _keys(sketch: str) -> Column:
     return F.concat(F.when(F.size(value).between(2, 5), pairs).otherwise(none), F.when(F.size(value) >= 5, triples).otherwise(none))
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Share of common values among those of both sketches that lie where both are complete."""
-    whole = lambda x: F.size(x) < SKETCH
-    limit = F.least(F.when(whole(a), F.lit(2**63 - 1)).otherwise(F.array_max(a)), F.when(whole(b), F.lit(2**63 - 1)).otherwise(F.array_max(b)))
-    within = lambda x: F.size(F.filter(x, lambda value: value <= limit))
-    common = F.size(F.array_intersect(a, b))
-    return common / (within(a) + within(b) - common)
-
-
-def _similar_size(x: Column, y: Column, percent: int) -> Column:
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` that may be similar by their sketches, with the ``estimate``."""
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("size").alias(f"size_{x}"))
-    # One sketch counts as a whole in the estimate, which so many common values are thus needed for.
-    least = (percent / 100 - MARGIN) * F.least(F.size("sketch_a"), F.size("sketch_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(_similar_size(F.col("size_a"), F.col("size_b"), percent))
-            .where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= least)
-            .select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate"))
-            .where(F.col("estimate") >= percent / 100 - MARGIN))
+def joining_pairs(sets: list[np.ndarray], sizes: np.ndarray, parts: np.ndarray, percent: int, least: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join different ``parts``, which are updated.
 
-
-def candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a < b`` of ids of different sets that may be similar, with the ``estimate``; and the ids in long lists.
-
-    Of the pairs that only long lists hold, those with a list's leaders are among them.
-    """
-    rows = sets.select("id", "size", F.explode(_keys("sketch")).alias("key"))
-    lists = cut_lineage(rows.groupBy("key").agg(F.count("*").alias("listed")).where("listed > 1"))
-    long = cut_lineage(rows.join(lists.where(F.col("listed") > LISTED).select("key"), "key").select("key", "id", "size"))
-    # What others were copied from shares the most with them; copies may be similar to it and not to each other. Among documents that can't be told apart from it, lists choose differently.
-    shared = long.groupBy("id").agg(F.count("*").alias("lists"))
-    # Documents that fill in one template are similar to those with the least text of their own, if to any.
-    central, smallest = F.struct("lists", F.xxhash64("id", "key")), F.struct(-F.col("size"), F.xxhash64("id"))
-    share = F.pmod(F.xxhash64("id"), F.lit(LEADERS))
-    leaders = [F.max_by("id", F.when(share == i, order)).alias(f"{name}{i}")
-               for name, order in (("central", central), ("smallest", smallest)) for i in range(LEADERS)]
-    leading = long.join(shared, "id").groupBy("key").agg(
-        F.max_by("id", central).alias("centre"), *leaders)
-    short = (rows.join(lists.where(F.col("listed") <= LISTED).select("key"), "key")
-             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("id", "size"))).alias("all")))
-    pairs = F.flatten(F.transform("all", lambda x, i: F.transform(
-        F.filter(F.slice("all", i + 2, LISTED), lambda y: _similar_size(x["size"], y["size"], percent)),
-        lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))))
-    drawn = F.pmod(F.xxhash64("id", "key"), F.lit(LEADERS)).cast("int")
-    leader = [F.array(*[f"{name}{i}" for i in range(LEADERS)])[drawn] for name in ("central", "smallest")]
-    led = (long.join(leading, "key").select("id", F.explode(F.array("centre", *leader)).alias("other"))
-           .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a <> b"))
-    both = short.select(F.inline(pairs)).union(led).distinct()
-    return _likely(both, sets, percent), long.select("id").distinct()
-
-
-def pairs_between(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a < b`` of ``id, part, size, sketch`` in different parts whose sketches have enough common values.
-
-    Such sketches share one of the rarest values of each, so documents are listed by these only.
+    The sets are ascending and hold the smallest values of sets of these ``sizes``. Their similarity is taken among
+    the values up to which both are complete and has to reach ``least`` percent; the sizes have to allow for ``percent``.
     """
-    values = cut_lineage(members.select("id", F.explode("sketch").alias("value")))
-    counts = cut_lineage(values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"))
-    rarest = values.join(counts, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
-    # Of n values so many are common at least, also with a smaller sketch; those of no other document are the rarest.
-    needed = F.greatest(F.lit(1), F.floor((percent / 100 - MARGIN) * percent / 100 * F.size("sketch")))
-    length = F.greatest(F.lit(0), F.size("shared") - needed + 1).cast("int")
-    listed = cut_lineage(members.join(rarest, "id").select(
-        "id", "part", "size", "sketch", F.explode(F.slice("shared", 1, length)["value"]).alias("value")))
-    # The largest part of a list is compared with the rest, and the rest with itself.
-    parts = listed.groupBy("value", "part").agg(F.count("*").alias("n"))
-    lists = cut_lineage(parts.groupBy("value").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
-                        .where("n > most").select("value", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("rest"),
-                                                  F.ceil(F.col("most") / BLOCK).cast("int").alias("mains"), "n"))
-    dealt = listed.join(lists, "value")
-    few = (dealt.where(F.col("n") <= LISTED).groupBy("value").agg(F.array_sort(F.collect_list(F.struct("id", "part", "size"))).alias("all"))
-           .select(F.inline(F.flatten(F.transform("all", lambda x, i: F.transform(
-               F.filter(F.slice("all", i + 2, LISTED), lambda y: (x["part"] != y["part"]) & _similar_size(x["size"], y["size"], percent)),
-               lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b"))))))))
-    in_rest = F.col("part") != F.col("main")
-    spread = F.xxhash64("id", "value")
-    block = F.when(in_rest, F.pmod(spread, "rest")).otherwise(F.col("rest") + F.pmod(spread, "mains")).cast("int")
-    others = F.sequence(F.lit(0), F.when(in_rest, F.col("rest") + F.col("mains")).otherwise(F.col("rest")) - 1)
-    blocks = (dealt.where(F.col("n") > LISTED).withColumn("block", block).withColumn("other", F.explode(others))
-              .select("value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "part", "size", "sketch"))
-    kind = members.schema["id"].dataType
-    many = blocks.groupBy("value", "low", "high").applyInPandas(
-        lambda rows: _compare_blocks(rows, percent), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
-    return few.union(many.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
-
-
-def _compare_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs between two blocks, or inside one, of different parts, similar size and enough common values."""
-    alone = rows["low"].iloc[0] == rows["high"].iloc[0]
-    left = rows[rows["block"] == rows["low"]]
-    right = left if alone else rows[rows["block"] == rows["high"]]
-    lengths = [x["sketch"].map(len).to_numpy(np.int64) for x in (left, right)]
-    if not len(left) or not len(right):
-        return pd.DataFrame({"a": left["id"][:0], "b": left["id"][:0]})
-    flat = [np.concatenate(x["sketch"].to_list()) for x in (left, right)]
-    known = np.intersect1d(*flat)
-    common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(known), 4096):
-        some, held = known[start:start + 4096], []
-        for values, length in zip(flat, lengths):
-            at = np.minimum(np.searchsorted(some, values), len(some) - 1)
-            there = some[at] == values
-            table = np.zeros((len(length), len(some)), np.float32)
-            table[np.repeat(np.arange(len(length)), length)[there], at[there]] = 1
-            held.append(table)
-        common += held[0] @ held[1].T
-    sizes = [x["size"].to_numpy() for x in (left, right)]
-    good = common >= (percent / 100 - MARGIN) * np.minimum.outer(*lengths) - 1e-4
-    good &= 100 * np.minimum.outer(*sizes) >= percent * np.maximum.outer(*sizes)
-    good &= left["part"].to_numpy()[:, None] != right["part"].to_numpy()[None, :]
-    a, b = np.nonzero(np.triu(good, 1) if alone else good)
-    return pd.DataFrame({"a": left["id"].to_numpy()[a], "b": right["id"].to_numpy()[b]})
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs whose full sets have ``100 * common >= percent * together``."""
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+    lengths = np.array([len(x) for x in sets])
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    distinct, ranks = np.unique(np.concatenate(sets), return_inverse=True)
+    last = np.where(lengths < sizes, ranks[starts[1:] - 1], len(distinct))
+    held, found = np.zeros(len(distinct), bool), []
+    for i in range(len(sets) - 1):
+        apart = parts[i + 1:] != parts[i]
+        if not apart.any():
+            if (parts == parts[i]).all():
+                break
+            continue
+        own, others, at = ranks[starts[i]:starts[i + 1]], ranks[starts[i + 1]:], starts[i + 1:-1] - starts[i + 1]
+        held[own] = True
+        common = np.add.reduceat(held[others], at, dtype=np.int64)
+        held[own] = False
+        theirs = lengths[i + 1:] if last[i] == len(distinct) else np.add.reduceat(others <= last[i], at, dtype=np.int64)
+        together = theirs + np.searchsorted(own, last[i + 1:], "right") - common
+        size = sizes[i + 1:]
+        good = apart & (100 * common >= least * together) & (100 * np.minimum(size, sizes[i]) >= percent * np.maximum(size, sizes[i]))
+        for j in np.flatnonzero(good) + i + 1:
+            if parts[j] != parts[i]:
+                found.append((i, int(j)))
+                parts[parts == parts[j]] = parts[i]
+    return found
+
+
+def _compare(batches: Iterator[pd.DataFrame], values: Callable, percent: int, least: int) -> Iterator[pd.DataFrame]:
+    """Links ``a, b`` that join documents of the same block; blocks follow each other in the rows."""
+    joined: dict[bytes, bytes] = {}  # what this task has joined, or was joined before
+
+    def first(node: bytes) -> bytes:
+        while (above := joined.get(node, node)) != node:
+            joined[node] = joined.get(above, above)
+            node = above
+        return node
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = rows[["list", "block"]].to_numpy()
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
+        nodes, wholes, sizes, held = (rows[x].to_numpy() for x in ("node", "part", "size", "held"))
         found = []
-        for x, y in zip(a, b):
-            x, y = shingle_set(x, length), shingle_set(y, length)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(found, dtype=bool)
+        for start, end in zip(edges, edges[1:]):
+            tops = [first(x) for x in wholes[start:end]]
+            numbers = {x: i for i, x in enumerate(dict.fromkeys(tops))}
+            if len(numbers) == 1:
+                continue
+            pairs = joining_pairs([values(x) for x in held[start:end]], sizes[start:end], np.array([numbers[x] for x in tops]), percent, least)
+            for i, j in pairs:
+                found.append((nodes[start + i], nodes[start + j]))
+                joined[first(tops[i])] = first(tops[j])
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if not len(rows):
+            continue
+        open_block = ((rows["list"] == rows["list"].iloc[-1]) & (rows["block"] == rows["block"].iloc[-1])).to_numpy()
+        rest = rows[open_block]
+        if not open_block.all():
+            yield links(rows[~open_block])
+    if rest is not None:
+        yield links(rest)
+
+
+def links_in_lists(entries: DataFrame, held: DataFrame, values: Callable, percent: int, least: int) -> DataFrame:
+    """Links ``a, b`` that join all similar documents which share a list, directly or through others.
+
+    ``entries`` has ``list, node, size, weight, central``, and ``held`` what ``values`` turns into each node's set. Lists
+    are dealt into blocks by weight, with the list's most central document in each. What blocks leave apart is then
+    compared across them: the largest part of a list with the rest, and the rest with itself.
+    """
 
-    return (pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .where(similar("text_a", "text_b")).select("a", "b"))
+    def compared(rows: DataFrame) -> DataFrame:
+        placed = rows.join(held, "node").repartition("list", "block").sortWithinPartitions("list", "block", F.desc("central"), "node")
+        return materialised(placed.select("list", "block", "node", "part", "size", "held").mapInPandas(
+            lambda batches: _compare(batches, values, percent, least), "a binary, b binary"))
+
+    lists = materialised(entries.groupBy("list").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.max_by("node", "central").alias("centre")).where("n > 1"))
+    dealt = materialised(entries.join(lists, "list"))
+    drawn = lambda blocks: F.pmod(F.xxhash64("node", "list"), blocks)
+    blocks = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(drawn(F.col("blocks"))))
+    links = compared(dealt.withColumn("block", F.explode(blocks)).withColumn("part", F.col("node")))
+    long = dealt.where("blocks > 1").drop("blocks", "centre", "n")
+    if long.isEmpty():
+        return links
+    parts = components(links).select(F.col("id").alias("node"), F.col("component").alias("part"))
+    long = materialised(long.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
+    sums = long.groupBy("list", "part").agg(F.sum("weight").alias("weight"))
+    apart = (sums.groupBy("list").agg(F.max_by("part", "weight").alias("main"), F.max("weight").alias("most"), F.sum("weight").alias("all"))
+             .where("all > most").select("list", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("rests"), F.ceil(F.col("most") / BLOCK).alias("mains")))
+    in_rest = F.col("part") != F.col("main")
+    own = F.when(in_rest, drawn(F.col("rests"))).otherwise(F.col("rests") + drawn(F.col("mains")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(in_rest, F.col("rests") + F.col("mains")).otherwise(F.col("rests")) - 1)
+    pairs = (long.join(apart, "list").withColumn("own", own).withColumn("other", F.explode(others))
+             .withColumn("block", F.least("own", "other") * (F.col("rests") + F.col("mains")) + F.greatest("own", "other")))
+    return links.union(compared(pairs))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -208,29 +182,22 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     without words or key is linked with nothing. Rows that repeat a key are judged
     each by its own text.
     """
-    found = cut_lineage(sketches(docs, length, text, key))
-    usable = found.where(F.col("id").isNotNull() & (F.col("size") > 0))
+    found = materialised(sketches(docs, length, text, key))
+    usable = F.col("id").isNotNull() & (F.col("size") > 0)
     # Equal sets are one: large groups of copies take part once.
-    classes = usable.groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    sets = cut_lineage(classes)
-    pairs, listed = candidates(sets, percent)
-    pairs, listed = cut_lineage(pairs), cut_lineage(listed)
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(listed).distinct()
-    texts = cut_lineage(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-                        .join(involved, "id", "left_semi"))
-    # First each document's likeliest partner and its first very similar one; then only what these links leave apart.
-    first = pairs.groupBy("b").agg(F.array(F.max_by("a", "estimate"), F.min(F.when(F.col("estimate") >= 0.9, F.col("a")))).alias("a"))
-    links = cut_lineage(confirmed(first.select(F.explode(F.array_compact(F.array_distinct("a"))).alias("a"), "b"), texts, length, percent))
-    known = cut_lineage(components(links))
-    part = lambda x: known.select(F.col("id").alias(x), F.col("component").alias(f"part_{x}"))
-    members = cut_lineage(sets.join(listed, "id", "left_semi").join(known, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("part"), "size", "sketch"))
-    pairs = pairs.select("a", "b").union(_likely(pairs_between(members, percent), sets, percent).select("a", "b")).distinct()
-    apart = cut_lineage(pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
-                        .withColumns({f"part_{x}": F.coalesce(f"part_{x}", x) for x in "ab"}).where("part_a <> part_b"))
-    between = confirmed(apart, texts, length, percent).join(apart, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
-    joined = components(between).select(F.col("id").alias("component"), F.col("component").alias("whole"))
-    labels = (sets.select("id", "digest").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-              .join(joined, "component", "left").select("digest", F.coalesce("whole", "component").alias("component_id")))
-    return (found.join(labels, (found["digest"] == labels["digest"]) & found["id"].isNotNull() & (found["size"] > 0), "left")
-            .select(found["id"].alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
+    sets = materialised(found.where(usable).groupBy("node").agg(
+        F.min(F.struct("id", "mark")).alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+    listed = sets.select(F.explode(_keys("sketch")).alias("list"), "node", "size", F.size("sketch").alias("weight"), F.lit(0).alias("central"))
+    maybe = links_in_lists(listed, sets.select("node", F.col("sketch").alias("held")), lambda x: x, percent, percent - MARGIN)
+    # What others were copied from has the most links.
+    degrees = maybe.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("central"))
+    clouds = components(maybe).select(F.col("id").alias("node"), F.xxhash64("component").alias("list"))
+    members = materialised(clouds.join(degrees, "node").join(sets.drop("sketch"), "node").select(
+        "list", "node", "size", F.col("size").alias("weight"), "central", "row.id", "row.mark"))
+    texts = materialised(_texts(docs, text, key).join(members.select("id", "mark", "node"), ["id", "mark"]).groupBy("node").agg(F.first("text").alias("held")))
+    links = links_in_lists(members.drop("id", "mark"), texts, lambda x: shingle_set(x, length), percent, percent)
+    joined = components(links).select(F.col("id").alias("node"), "component")
+    whole = materialised(sets.select("node", "row.id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    labels = whole.join(whole.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("node", "component_id")
+    return (found.join(labels, "node", "left").select(
+        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.when(usable, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))

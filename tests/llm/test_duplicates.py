@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import numpy as np
+
 from lakemart.llm import line_index, minhash, repeats
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -62,7 +64,7 @@ def test_groups_among_documents_of_one_template_are_found(spark):
 
 
 def test_filled_in_forms_are_grouped_by_all_their_links(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "LISTED", 4)  # as if the group were larger
+    monkeypatch.setattr(minhash, "BLOCK", 1000)  # as if the group were larger
     draw, form = random.Random(4), prose(9, 120, 10**6).split()
     texts = [" ".join(f"{x}{draw.choice('ny')}" if i % 5 == 0 else x for i, x in enumerate(form)) for _ in range(120)]
     want = smallest_reachable(texts, 2)
@@ -70,6 +72,23 @@ def test_filled_in_forms_are_grouped_by_all_their_links(spark, monkeypatch):
     assert 20 < len(set(want)) < 115 and {x["doc_id"]: x["component_id"] for x in found} == dict(enumerate(want))
 
 
+def test_a_large_group_gives_as_many_links_as_it_has_members():
+    draw = random.Random(5)
+    sets = [np.array(sorted(draw.sample(range(110), 100))) for _ in range(200)]
+    parts = np.arange(200)
+    pairs = minhash.joining_pairs(sets, np.full(200, 100), parts, 80, 80)
+    assert len(pairs) == 199 and len(set(parts)) == 1
+    assert all(100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j])) for i, j in pairs)
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    first, second = prose(11, 200), prose(12, 200)
+    docs = spark.createDataFrame([(5, first), (5, second), (3, edited(first, 0.01, 1)), (7, edited(second, 0.01, 2)), (None, first)],
+                                 "doc_id long, text string")
+    found = sorted((x["doc_id"] or 0, x["component_id"]) for x in minhash.near_duplicates(docs).collect() if x["doc_id"])
+    assert found == [(3, 3), (5, 3), (5, 5), (7, 5)]
+
+
 def test_repeated_passages_are_those_of_all_windows(spark):
     shared = [prose(1000 + i, n) for i, n in enumerate((49, 50, 51, 75, 300))]
     texts = [*ODD_TEXTS, *[f"{prose(i, 40)} {shared[i % 5]} {prose(i + 500, 30)}" for i in range(20)], shared[4], shared[4].upper()]
