@@ -11,6 +11,7 @@ import pytest
 from lakemart.plans import (
     analytics,
     baskets,
+    cleaning,
     customer_history,
     data_quality,
     estimates,
@@ -19,11 +20,12 @@ from lakemart.plans import (
     sales_table,
     settlement,
     stages,
+    stock,
 )
 from tests.helpers import assert_matches_sql, duckdb_rows
 
 MODULES = (row_measures, analytics, data_quality, maintenance, stages, estimates, baskets,
-           customer_history, settlement, sales_table)
+           customer_history, settlement, sales_table, cleaning, stock)
 
 PAIRS = [(getattr(m, "run_" + n[:-4].lower()), getattr(m, n))
          for m in MODULES for n in sorted(dir(m))
