@@ -30,6 +30,8 @@ from lakemart.llm.shipping import ship_package
 SKETCH = 40
 #: Percent by which estimates may be too low; about four standard errors.
 MARGIN = 25
+#: Lists in which a document is compared first. Most similar ones meet there; further lists are for what these leave apart.
+FIRST_LISTS = 4
 #: Hashes, of sketches or full sets, that one block holds; a single larger set is a block by itself.
 BLOCK = 1 << 18
 
@@ -139,12 +141,20 @@ def _compare(batches: Iterator[pd.DataFrame], values: Callable, percent: int, le
         yield links(rest)
 
 
-def links_in_lists(entries: DataFrame, held: DataFrame, values: Callable, percent: int, least: int) -> DataFrame:
+def with_parts(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``part``, which is equal for nodes that links join."""
+    parts = components(links).select(F.col("id").alias("node"), F.col("component").alias("part"))
+    return rows.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+
+
+def links_in_lists(entries: DataFrame, held: DataFrame, values: Callable, percent: int, least: int,
+                   known: DataFrame | None = None) -> DataFrame:
     """Links ``a, b`` that join all similar documents which share a list, directly or through others.
 
-    ``entries`` has ``list, node, size, weight, central``, and ``held`` what ``values`` turns into each node's set. Lists
-    are dealt into blocks by weight, with the list's most central document in each. What blocks leave apart is then
-    compared across them: the largest part of a list with the rest, and the rest with itself.
+    ``entries`` has ``list, node, part, size, weight, central``, and ``held`` what ``values`` turns into each node's set.
+    Nodes of equal ``part`` are joined by ``known`` links, and lists that hold one part only are left out. The others are
+    dealt into blocks by weight, with the list's most central document in each. What blocks leave apart is then compared
+    across them: the largest part of a list with the rest, and the rest with itself.
     """
 
     def compared(rows: DataFrame) -> DataFrame:
@@ -153,16 +163,16 @@ def links_in_lists(entries: DataFrame, held: DataFrame, values: Callable, percen
             lambda batches: _compare(batches, values, percent, least), "a binary, b binary"))
 
     lists = materialised(entries.groupBy("list").agg(
-        F.count("*").alias("n"), F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.max_by("node", "central").alias("centre")).where("n > 1"))
+        F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.max_by("node", "central").alias("centre"),
+        F.min("part").alias("one"), F.max("part").alias("other")).where("one <> other").drop("one", "other"))
     dealt = materialised(entries.join(lists, "list"))
     drawn = lambda blocks: F.pmod(F.xxhash64("node", "list"), blocks)
     blocks = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(drawn(F.col("blocks"))))
-    links = compared(dealt.withColumn("block", F.explode(blocks)).withColumn("part", F.col("node")))
-    long = dealt.where("blocks > 1").drop("blocks", "centre", "n")
+    links = compared(dealt.withColumn("block", F.explode(blocks)))
+    long = dealt.where("blocks > 1").drop("blocks", "centre", "part")
     if long.isEmpty():
         return links
-    parts = components(links).select(F.col("id").alias("node"), F.col("component").alias("part"))
-    long = materialised(long.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
+    long = materialised(with_parts(long, links if known is None else links.union(known)))
     sums = long.groupBy("list", "part").agg(F.sum("weight").alias("weight"))
     apart = (sums.groupBy("list").agg(F.max_by("part", "weight").alias("main"), F.max("weight").alias("most"), F.sum("weight").alias("all"))
              .where("all > most").select("list", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("rests"), F.ceil(F.col("most") / BLOCK).alias("mains")))
@@ -187,14 +197,21 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     # Equal sets are one: large groups of copies take part once.
     sets = materialised(found.where(usable).groupBy("node").agg(
         F.min(F.struct("id", "mark")).alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
-    listed = sets.select(F.explode(_keys("sketch")).alias("list"), "node", "size", F.size("sketch").alias("weight"), F.lit(0).alias("central"))
-    maybe = links_in_lists(listed, sets.select("node", F.col("sketch").alias("held")), lambda x: x, percent, percent - MARGIN)
+    held = sets.select("node", F.col("sketch").alias("held"))
+
+    def listed(rows: DataFrame, lists: Column) -> DataFrame:
+        return rows.select(F.explode(lists).alias("list"), "node", "part", "size", F.size("sketch").alias("weight"), F.lit(0).alias("central"))
+
+    few = F.slice(F.array_sort(_keys("sketch")), 1, FIRST_LISTS)
+    early = links_in_lists(listed(sets.withColumn("part", F.col("node")), few), held, lambda x: x, percent, percent - MARGIN)
+    maybe = early.union(links_in_lists(listed(with_parts(sets, early), _keys("sketch")), held, lambda x: x, percent, percent - MARGIN, early))
     # What others were copied from has the most links.
     degrees = maybe.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("central"))
     clouds = components(maybe).select(F.col("id").alias("node"), F.xxhash64("component").alias("list"))
     members = materialised(clouds.join(degrees, "node").join(sets.drop("sketch"), "node").select(
-        "list", "node", "size", F.col("size").alias("weight"), "central", "row.id", "row.mark"))
-    texts = materialised(_texts(docs, text, key).join(members.select("id", "mark", "node"), ["id", "mark"]).groupBy("node").agg(F.first("text").alias("held")))
+        "list", "node", F.col("node").alias("part"), "size", F.col("size").alias("weight"), "central", "row.id", "row.mark"))
+    # Not written out, so that texts dealt by node stay so for the next join.
+    texts = _texts(docs, text, key).join(members.select("id", "mark", "node"), ["id", "mark"]).groupBy("node").agg(F.first("text").alias("held"))
     links = links_in_lists(members.drop("id", "mark"), texts, lambda x: shingle_set(x, length), percent, percent)
     joined = components(links).select(F.col("id").alias("node"), "component")
     whole = materialised(sets.select("node", "row.id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
