@@ -22,6 +22,7 @@ import sys
 from lakemart.plans import (
     analytics,
     baskets,
+    cleaning,
     customer_history,
     data_quality,
     estimates,
@@ -34,11 +35,12 @@ from lakemart.plans import (
     sales_table,
     settlement,
     stages,
+    stock,
 )
 from lakemart.session import build_session
 
 REPORT_MODULES = (marts, row_measures, analytics, data_quality, maintenance, organisation,
-                  baskets, estimates, models, stages, customer_history, settlement, sales_table,
+                  baskets, estimates, models, stages, customer_history, settlement, sales_table, cleaning, stock,
                   recommendations)
 
 
