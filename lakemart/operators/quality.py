@@ -35,9 +35,14 @@ def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     (keys carried by two or more different whole rows). NULL equals NULL.
     Two partial-then-final aggregations; a hot key is collapsed map-side.
     """
-    # A 256-bit digest stands for the whole row, however wide it is.
-    row = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
-    whole = df.groupBy(*[F.col(f"`{k}`") for k in keys], row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    others = [f for f in df.schema.fields if f.name not in keys]
+    short = [f.name for f in others if isinstance(f.dataType, (T.NumericType, T.DatetimeType, T.BooleanType))]
+    long = [f.name for f in others if f.name not in short]
+    # Numbers and dates are compared as they are, which takes less room than a digest. One 256-bit digest stands for all long values.
+    row = [F.col(f"`{c}`").alias(f"_value{i}") for i, c in enumerate(short)]
+    if long:
+        row.append(F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in long])), 256)).alias("_digest"))
+    whole = df.groupBy(*[F.col(f"`{k}`") for k in keys], *row).agg(F.count(F.lit(1)).alias("_n"))
     per_key = whole.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(

@@ -80,3 +80,10 @@ def test_duplicate_key_report_runs_on_every_declared_key(spark, odd_dir):
     assert rows["payments"].rows == raw.count()
     assert rows["payments"].extra_exact_rows == raw.count() - raw.distinct().count()
     assert rows["payments"].distinct_keys == raw.select("customerNumber", "checkNumber").distinct().count()
+
+
+def test_short_values_are_compared_without_digest(spark):
+    rows = spark.createDataFrame([(1, 2, None), (1, 2, None), (1, None, 2)], "k int, a int, b int")
+    found = key_profile(rows, ["k"])
+    assert "sha2" not in found._jdf.queryExecution().toString()
+    assert tuple(found.first()) == (3, 1, 1, 1, 1)
