@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.windows import numbered
 from lakemart.sources.workspace import cut_lineage
 
 
@@ -61,33 +62,36 @@ def pair_affinity(lines: DataFrame, basket: str, item: str, min_baskets: int,
     pair, so they are dropped before the pairs are formed (the a-priori
     property); the pair count itself is exact.
 
-    A basket with m items yields m(m-1)/2 pairs however few rows it has, so a
-    large basket is salted: its first items are spread over ceil(m / k) salts
-    (k = ``items_per_task``) and its second items are copied to every salt.
-    Each pair is formed exactly once, by one of several tasks, and pairs are
-    partially aggregated in the task that forms them.
+    Each basket becomes a list of item numbers, the most frequent first. Every item
+    takes the part of the list before it to the task that counts the item's pairs, so
+    pairs are moved as short numbers, many in a row, and a frequent item has few to count.
+    A basket with m items holds m(m-1)/2 pairs however few rows it has, so a large one is
+    dealt to several tasks, each with ``items_per_task`` of its items.
     """
     per_task = items_per_task or ITEMS_PER_TASK
-    pairs = basket_items(lines, basket, item)
-    n = pairs.select("basket").distinct().count()
-    counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
-    frequent = pairs.join(counts.where(F.col("n_item") >= min_baskets).select("item"), "item")
-    sizes = frequent.groupBy("basket").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(per_task)).cast("int").alias("_salts"))
-    tagged = frequent.join(sizes, "basket")
-    a = tagged.select("basket", F.col("item").alias("code_a"),
-                      F.pmod(F.xxhash64("item"), F.col("_salts")).cast("int").alias("_salt"))
-    b = tagged.select("basket", F.col("item").alias("code_b"),
-                      F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
-    together = (a.join(b, ["basket", "_salt"]).where(F.col("code_a") < F.col("code_b"))
-                .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("together"))
+    n = lines.select(basket).distinct().count()
+    counts = basket_items(lines, basket, item).groupBy("item").agg(F.count(F.lit(1)).alias("n_item"))
+    items = cut_lineage(numbered(counts.where(F.col("n_item") >= min_baskets), F.desc("n_item"), position="number")
+                        .withColumn("number", F.col("number").cast("int")))
+    held = (lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).where(F.col("basket").isNotNull())
+            .join(items.select("item", "number"), "item").select("basket", "number").distinct())
+    baskets = held.groupBy("basket").agg(F.sort_array(F.collect_list("number")).alias("items")).where(F.size("items") > 1)
+    first = F.col("_part") * per_task
+    dealt = (baskets.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.size("items") - 1) / per_task).cast("int"))))
+             .repartition("basket", "_part"))
+    before = (dealt.select("items", first.alias("_first"), F.posexplode(F.slice("items", first + 1, F.lit(per_task))).alias("_at", "rarer"))
+              .where(F.col("_first") + F.col("_at") > 0)
+              .select("rarer", F.slice("items", F.lit(1), F.col("_first") + F.col("_at")).alias("others")))
+    together = (before.repartition("rarer").select("rarer", F.explode("others").alias("other"))
+                .groupBy("rarer", "other").agg(F.count(F.lit(1)).alias("together"))
                 .where(F.col("together") >= min_baskets))
-    ca = counts.select(F.col("item").alias("code_a"), F.col("n_item").alias("_na"))
-    cb = counts.select(F.col("item").alias("code_b"), F.col("n_item").alias("_nb"))
+    known = lambda number, side: items.select(F.col("number").alias(number), F.struct("item", "n_item").alias(side))
+    named = together.join(known("rarer", "_x"), "rarer").join(known("other", "_y"), "other").select(
+        "together", F.least("_x", "_y").alias("_a"), F.greatest("_x", "_y").alias("_b"))
     total = F.lit(float(max(n, 1)))
-    return (together.join(ca, "code_a").join(cb, "code_b").select(
-        "code_a", "code_b", F.col("together").cast("bigint").alias("together"),
+    return named.select(
+        F.col("_a.item").alias("code_a"), F.col("_b.item").alias("code_b"), F.col("together").cast("bigint").alias("together"),
         (F.col("together") / total).alias("support"),
-        (F.col("together") / F.col("_na")).alias("confidence_ab"),
-        ((F.col("together") / total) / ((F.col("_na") / total) * (F.col("_nb") / total)))
-        .alias("lift")))
+        (F.col("together") / F.col("_a.n_item")).alias("confidence_ab"),
+        ((F.col("together") / total) / ((F.col("_a.n_item") / total) * (F.col("_b.n_item") / total)))
+        .alias("lift"))

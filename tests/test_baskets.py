@@ -1,5 +1,6 @@
 """Frequent sets and pair affinity against exhaustive counting over small baskets."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -71,3 +72,10 @@ def test_salted_large_baskets_count_each_pair_once(spark):
              .collect()}
     assert salted == plain
     assert len(salted) == 60 * 59 // 2 and salted[("P01", "P02")] == 3
+
+
+def test_pairs_are_moved_in_lists_not_one_by_one(spark):
+    df = spark.createDataFrame(LINES, "orderNumber bigint, productCode string")
+    plan = pair_affinity(df, "orderNumber", "productCode", 2)._jdf.queryExecution().toString()
+    assert "hashpartitioning(rarer" in plan
+    assert not re.search(r"hashpartitioning\((code_a|rarer)#\w+, (code_b|other)#", plan)
