@@ -42,9 +42,10 @@ TOTAL = "decimal(38,2)"
 
 def signed_difference(before: DataFrame | None, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which two snapshots differ, with ``_rows``: how many more there are after than before."""
-    rows = after.select(*columns, F.lit(1).alias("_rows"))
-    if before is not None:
-        rows = rows.unionByName(before.select(*columns, F.lit(-1).alias("_rows")))
+    rows = after.select(*columns, F.lit(1).cast("bigint").alias("_rows"))
+    if before is None:  # all rows are new
+        return rows
+    rows = rows.unionByName(before.select(*columns, F.lit(-1).cast("bigint").alias("_rows")))
     return rows.groupBy(*columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
 
 
@@ -105,7 +106,9 @@ def nothing(now: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def update(tables: Mapping[str, DataFrame], before: Mapping[str, DataFrame] | None, now: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Bring maintained tables from one state of the source tables to the next; also return the changes made to them."""
-    moved = {name: cut_lineage(signed_difference(before and before[name], now[name], columns)) for name, columns in COLUMNS.items()}
+    moved = {name: signed_difference(before and before[name], now[name], columns) for name, columns in COLUMNS.items()}
+    if before is not None:
+        moved["payments"] = cut_lineage(moved["payments"])  # two marts read them; the others are read once
     changes = mart_changes(moved, tables, now)
     return add_changes(tables, changes), changes
 
