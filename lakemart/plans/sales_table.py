@@ -75,9 +75,10 @@ def revenue_bridge(orderdetails: DataFrame, order_headers: DataFrame, products:
     """
     years = (order_headers.where(F.col("status") != "Cancelled").select("orderNumber", F.year("orderDate").alias("order_year"))
              .dropDuplicates(["orderNumber"]))
-    per_order = orderdetails.groupBy("orderNumber", "productCode").agg(
-        F.sum(F.col("quantityOrdered").cast("bigint")).alias("_units"), F.sum(line_revenue("quantityOrdered", "priceEach")).alias("_revenue"))
-    sold = (per_order.join(years, "orderNumber").groupBy("productCode", "order_year").agg(F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"))
+    # Hardly any lines share order and product, so they meet their orders as they are and are summed by year.
+    lines = orderdetails.select("orderNumber", "productCode", "quantityOrdered", "priceEach").join(years, "orderNumber")
+    sold = (lines.groupBy("productCode", "order_year").agg(
+                F.sum(F.col("quantityOrdered").cast("bigint")).alias("_units"), F.sum(line_revenue("quantityOrdered", "priceEach")).alias("_revenue"))
             .join(agreed(products, "productCode", ["productLine"]), "productCode"))
     none = [F.lit(0).alias("units"), F.lit(0).cast("decimal(38,2)").alias("revenue")]
     own = [F.col("_units").alias("units"), F.col("_revenue").cast("decimal(38,2)").alias("revenue")]

@@ -91,3 +91,12 @@ def test_effects_of_new_dropped_and_free_products(spark):
     products = spark.createDataFrame([(x, "Cars") for x in "ABCDA"], "productCode string, productLine string")
     assert rows(sales_table.revenue_bridge(lines, orders, products)) == [
         ("Cars", 2002, 27.0, 10.0, 15.0, 8.0, -7.0, 53.0), ("Cars", 2003, 53.0, 0.0, 0.0, 9.0, -53.0, 9.0)]
+
+
+def test_bridge_sums_lines_by_year_only(spark):
+    orders = spark.createDataFrame([(1, 1, DAY(2001, 6, 1), "Shipped")], ORDERS)
+    lines = spark.createDataFrame([(1, "A", 10, D("2.00"))], LINES)
+    products = spark.createDataFrame([("A", "Cars")], "productCode string, productLine string")
+    plan = sales_table.revenue_bridge(lines, orders, products)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [productCode" in plan
+    assert not [x for x in plan.splitlines() if "Aggregate [orderNumber" in x and "productCode" in x]
