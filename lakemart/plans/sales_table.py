@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import line_revenue
@@ -95,8 +95,10 @@ def revenue_bridge(orderdetails: DataFrame, order_headers: DataFrame, products:
         F.sum(F.when(lasting, zero).otherwise(F.col("r1"))).cast("double").alias("new_products"),
         (-F.sum(F.when(lasting, zero).otherwise(F.col("r0")))).cast("double").alias("dropped_products"),
         F.sum("r1").cast("double").alias("revenue"))
-    span = sold.agg(F.min("order_year").alias("_first"), F.max("order_year").alias("_last"))  # one row
-    return (bridge.join(F.broadcast(span), (F.col("order_year") > F.col("_first")) & (F.col("order_year") <= F.col("_last")))
+    # One row for each product line and year is left. Each year of sales also gave the year after it.
+    everything = Window.partitionBy()
+    span = bridge.withColumns({"_first": F.min("order_year").over(everything), "_after": F.max("order_year").over(everything)})
+    return (span.where((F.col("order_year") > F.col("_first")) & (F.col("order_year") < F.col("_after")))
             .select("productLine", "order_year", "revenue_before", "volume", (F.col("_lasting") - F.col("volume")).alias("price"),
                     "new_products", "dropped_products", "revenue"))
 

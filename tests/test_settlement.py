@@ -100,3 +100,4 @@ def test_bridge_sums_lines_by_year_only(spark):
     plan = sales_table.revenue_bridge(lines, orders, products)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [productCode" in plan
     assert not [x for x in plan.splitlines() if "Aggregate [orderNumber" in x and "productCode" in x]
+    assert plan.count("Aggregate [productCode#") == 3  # lines, products and pairs of years, each once
