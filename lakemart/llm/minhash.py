@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.llm.components import components, materialised
+from lakemart.llm.prefilter import likely
 from lakemart.llm.shingles import shingle_set
 from lakemart.llm.shipping import ship_package
 
@@ -144,34 +145,42 @@ def _compare(batches: Iterator[pd.DataFrame], values: Callable, percent: int, le
 def with_parts(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``part``, which is equal for nodes that links join."""
     parts = components(links).select(F.col("id").alias("node"), F.col("component").alias("part"))
-    return rows.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    joined = likely(rows, ["node"], parts).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    return joined.unionByName(likely(rows, ["node"], parts, others=True).withColumn("part", F.col("node")))
 
 
 def links_in_lists(entries: DataFrame, held: DataFrame, values: Callable, percent: int, least: int,
                    known: DataFrame | None = None) -> DataFrame:
     """Links ``a, b`` that join all similar documents which share a list, directly or through others.
 
-    ``entries`` has ``list, node, part, size, weight, central``, and ``held`` what ``values`` turns into each node's set.
-    Nodes of equal ``part`` are joined by ``known`` links, and lists that hold one part only are left out. The others are
-    dealt into blocks by weight, with the list's most central document in each. What blocks leave apart is then compared
-    across them: the largest part of a list with the rest, and the rest with itself.
+    ``entries`` has ``list, node, part, size, weight, central``, and ``held`` what ``values`` turns into each node's set,
+    with the columns by which entries find theirs. Nodes of equal ``part`` are joined by ``known`` links, and lists that
+    hold one part only are left out. The others are dealt into blocks by weight, with the list's most central document in
+    each. What blocks leave apart is then compared across them: the largest part of a list with the rest, and the rest
+    with itself.
     """
 
+    keys = [x for x in held.columns if x != "held"]
+
     def compared(rows: DataFrame) -> DataFrame:
-        placed = rows.join(held, "node").repartition("list", "block").sortWithinPartitions("list", "block", F.desc("central"), "node")
+        own = likely(held, keys, rows).groupBy(*keys).agg(F.first("held").alias("held"))
+        placed = rows.join(own, keys).repartition("list", "block").sortWithinPartitions("list", "block", F.desc("central"), "node")
         return materialised(placed.select("list", "block", "node", "part", "size", "held").mapInPandas(
             lambda batches: _compare(batches, values, percent, least), "a binary, b binary"))
 
-    lists = materialised(entries.groupBy("list").agg(
-        F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.max_by("node", "central").alias("centre"),
-        F.min("part").alias("one"), F.max("part").alias("other")).where("one <> other").drop("one", "other"))
-    dealt = materialised(entries.join(lists, "list"))
+    part = F.xxhash64("part")
+    lists = materialised(entries.groupBy("list").agg(F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.min(part).alias("one"), F.max(part).alias("other"))
+                         .where("one <> other").drop("one", "other"))
+    # Most lists hold one document; their entries need not move again.
+    dealt = materialised(likely(entries, ["list"], lists).join(lists, "list"))
     drawn = lambda blocks: F.pmod(F.xxhash64("node", "list"), blocks)
-    blocks = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(drawn(F.col("blocks"))))
-    links = compared(dealt.withColumn("block", F.explode(blocks)))
-    long = dealt.where("blocks > 1").drop("blocks", "centre", "part")
+    long = dealt.where("blocks > 1")
     if long.isEmpty():
-        return links
+        return compared(dealt.withColumn("block", F.lit(0).cast("long")))
+    centres = materialised(long.groupBy("list").agg(F.max_by("node", "central").alias("centre")))
+    blocks = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(drawn(F.col("blocks"))))
+    links = compared(dealt.join(centres, "list", "left").withColumn("block", F.explode(blocks)))
+    long = long.drop("blocks", "part")
     long = materialised(with_parts(long, links if known is None else links.union(known)))
     sums = long.groupBy("list", "part").agg(F.sum("weight").alias("weight"))
     apart = (sums.groupBy("list").agg(F.max_by("part", "weight").alias("main"), F.max("weight").alias("most"), F.sum("weight").alias("all"))
@@ -210,9 +219,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     clouds = components(maybe).select(F.col("id").alias("node"), F.xxhash64("component").alias("list"))
     members = materialised(clouds.join(degrees, "node").join(sets.drop("sketch"), "node").select(
         "list", "node", F.col("node").alias("part"), "size", F.col("size").alias("weight"), "central", "row.id", "row.mark"))
-    # Not written out, so that texts dealt by node stay so for the next join.
-    texts = _texts(docs, text, key).join(members.select("id", "mark", "node"), ["id", "mark"]).groupBy("node").agg(F.first("text").alias("held"))
-    links = links_in_lists(members.drop("id", "mark"), texts, lambda x: shingle_set(x, length), percent, percent)
+    texts = _texts(docs, text, key).withColumnRenamed("text", "held")
+    links = links_in_lists(members, texts, lambda x: shingle_set(x, length), percent, percent)
     joined = components(links).select(F.col("id").alias("node"), "component")
     whole = materialised(sets.select("node", "row.id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     labels = whole.join(whole.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("node", "component_id")

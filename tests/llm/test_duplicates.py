@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from lakemart.llm import line_index, minhash, repeats
+from lakemart.llm import components, line_index, minhash, prefilter, repeats
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -89,6 +89,24 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     assert found == [(3, 3), (5, 3), (5, 5), (7, 5)]
 
 
+def test_few_links_are_joined_without_rounds(spark, monkeypatch):
+    chain = spark.createDataFrame([(i, i + 3) for i in range(300)], "a long, b long")
+    want = {i: i % 3 for i in range(303)}
+    spark.sparkContext.setJobGroup("few links", "")
+    assert {x["id"]: x["component"] for x in components.components(chain).collect()} == want
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few links")) < 12
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    monkeypatch.setattr(components, "FEW", 20)
+    assert {x["id"]: x["component"] for x in components.components(chain).collect()} == want
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows, wanted = spark.range(20000), spark.range(0, 20000, 100)
+    passed = {x["id"] for x in prefilter.likely(rows, ["id"], wanted).collect()}
+    assert passed >= set(range(0, 20000, 100)) and len(passed) < 220
+    assert {x["id"] for x in prefilter.likely(rows, ["id"], wanted, others=True).collect()} == set(range(20000)) - passed
+
+
 def test_repeated_passages_are_those_of_all_windows(spark):
     shared = [prose(1000 + i, n) for i, n in enumerate((49, 50, 51, 75, 300))]
     texts = [*ODD_TEXTS, *[f"{prose(i, 40)} {shared[i % 5]} {prose(i + 500, 30)}" for i in range(20)], shared[4], shared[4].upper()]
