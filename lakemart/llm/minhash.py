@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.llm.components import components, materialised
+from lakemart.llm.memo import used_by
 from lakemart.llm.prefilter import likely
 from lakemart.llm.shingles import shingle_set
 from lakemart.llm.shipping import ship_package
@@ -44,6 +45,7 @@ def sketches(docs: DataFrame, length: int, text: str = "text", key: str = "doc_i
                            T.StructField("node", T.BinaryType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used_by("near duplicates")
         for batch in batches:
             rows = []
             for text in batch["text"]:

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakemart.llm.components import materialised
+from lakemart.llm.memo import used_by
+from lakemart.llm.prefilter import likely
 from lakemart.llm.shingles import window_hashes, words
 from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
@@ -53,6 +56,7 @@ def stretches(docs: DataFrame) -> DataFrame:
     """``seed, whole, size, doc, at`` of each stretch of ``id, text``: least hash, hash, windows and first word."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used_by("repeated passages")
         for batch in batches:
             parts = [(np.zeros(0, np.int64),) * 5]
             for doc, text in zip(batch["id"], batch["text"]):
@@ -89,7 +93,7 @@ def windows_of(texts: DataFrame, asked: DataFrame) -> DataFrame:
                 parts.append((windows[places], np.full(len(places), doc), places))
             yield pd.DataFrame(dict(zip(("window", "doc", "at"), map(np.concatenate, zip(*parts)))))
 
-    return texts.join(asks, "id").mapInPandas(read, "window long, doc long, at int")
+    return likely(texts, ["id"], asked.select(F.col("doc").alias("id"))).join(asks, "id").mapInPandas(read, "window long, doc long, at int")
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -109,15 +113,16 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     # Written out, as only joins of two plain inputs split the rows of a frequent key.
     in_several = lambda rows, doc: cut_lineage(
         rows.groupBy("seed").agg(F.min(doc).alias("least"), F.max(doc).alias("most")).where("least < most").select("seed"))
-    found = cut_lineage(stretches(texts))
-    shared = cut_lineage(found.join(in_several(found, "doc"), "seed", "left_semi"))
+    found = materialised(stretches(texts))
+    seeds = in_several(found, "doc")
+    shared = cut_lineage(likely(found, ["seed"], seeds).join(seeds, "seed", "left_semi"))
     first = F.min(F.struct("doc", "at")).alias("first")
     same = ["seed", "whole", "size"]
     kinds = cut_lineage(shared.groupBy(*same).agg(first, F.max("doc").alias("last")))
     match = ["doc", "at", "size", F.col("first.doc").alias("other"), (F.col("at") - F.col("first.at")).alias("shift")]
     whole = shared.join(kinds.where("first.doc < last"), same).where("first.doc < doc").select(*match)
     # The first document of a stretch may share some of its windows with others before it.
-    asked = kinds.join(in_several(kinds, "first.doc"), "seed", "left_semi").select("first.*", "size", "whole")
+    asked = cut_lineage(kinds.join(in_several(kinds, "first.doc"), "seed", "left_semi").select("first.*", "size", "whole"))
     windows = cut_lineage(windows_of(texts, asked))
     firsts = cut_lineage(windows.groupBy("window").agg(first, F.max("doc").alias("last")).where("first.doc < last"))
     single = windows.join(firsts, "window").where("first.doc < doc").withColumn("size", F.lit(1)).select(*match)
@@ -149,12 +154,14 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 def drop_repeats(docs: DataFrame, passages: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Take each passage out of all documents but the first that holds it; other columns and rows stay."""
-    spans = passages.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("_spans"))
+    spans = materialised(passages.groupBy(F.col(f"`{key}`").cast("long").alias("_key")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("_spans")))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([x if x is None or s is None else without_words(x, [(i["start_word"], i["n_words"]) for i in s])
                           for x, s in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(spans, docs[f"`{key}`"] == spans["_key"], "left")
-    return joined.withColumn(text, cut(F.col(f"`{text}`"), F.col("_spans"))).drop("_key", "_spans")
+    keyed = docs.withColumn("_key", F.col(f"`{key}`").cast("long"))
+    changed = likely(keyed, ["_key"], spans).join(spans, "_key", "left").withColumn(text, cut(F.col(f"`{text}`"), F.col("_spans")))
+    # Documents that lose nothing need not move.
+    return changed.drop("_key", "_spans").union(likely(keyed, ["_key"], spans, others=True).drop("_key"))
