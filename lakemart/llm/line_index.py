@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakemart.llm.memo import used_by
 from lakemart.llm.shipping import ship_package
 from lakemart.sources.workspace import cut_lineage
 
@@ -111,6 +112,7 @@ def references(docs: DataFrame, shortest: int = 20, text: str = "text", key: str
     schema = T.StructType([T.StructField("line", T.BinaryType()), T.StructField("doc", docs.schema[key].dataType)])
 
     def refer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used_by("common lines")
         for batch in batches:
             found = [list({x for x in line_keys(text, shortest) if x}) for text in batch["text"]]
             lines = [x for own in found for x in own]
@@ -204,6 +206,7 @@ def drop_common_lines(docs: DataFrame, common: DataFrame, shortest: int = 20, te
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
+    rewrite = rewrite.asNondeterministic()  # else a filter on the new text has every text rewritten twice, by two workers for each task
     joined = docs.join(lost, docs[f"`{key}`"] == lost["doc"], "left").drop(lost["doc"])
     done = joined.withColumn("_new", rewrite(F.col(f"`{text}`").cast("string"), F.col("_lost"))).drop("_lost")
     return done.withColumns({text: F.col("_new.text"), "n_lines": F.col("_new.n_lines"), "n_dropped": F.col("_new.n_dropped")}).drop("_new")

@@ -7,9 +7,15 @@ free them, and each operator says so when it starts to use a worker.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Callable
 
+import pyarrow as pa
+
 _free: dict[str, Callable[[], None]] = {}
+#: Returns freed memory to the system; only glibc has it, and needs it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
 
 
 def keeps_between_tasks(operator: str, free: Callable[[], None]) -> None:
@@ -18,9 +24,12 @@ def keeps_between_tasks(operator: str, free: Callable[[], None]) -> None:
 
 
 def used_by(operator: str) -> None:
-    """Free what all other operators keep in this worker."""
+    """Free what all other operators keep in this worker, and return what earlier tasks have freed to the system."""
     for name in [x for x in _free if x != operator]:
         _free.pop(name)()
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 class Memo(dict):

@@ -79,6 +79,7 @@ def windows_of(texts: DataFrame, asked: DataFrame) -> DataFrame:
     asks = asked.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("at", "size", "whole")).alias("asks"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used_by("repeated passages")
         for batch in batches:
             parts = [(np.zeros(0, np.int64),) * 3]
             for doc, text, asks in zip(batch["id"], batch["text"], batch["asks"]):
@@ -161,6 +162,7 @@ def drop_repeats(docs: DataFrame, passages: DataFrame, text: str = "text", key:
         return pd.Series([x if x is None or s is None else without_words(x, [(i["start_word"], i["n_words"]) for i in s])
                           for x, s in zip(texts, spans)], dtype=object)
 
+    cut = cut.asNondeterministic()  # else a filter on the new text has every text cut twice, by two workers for each task
     keyed = docs.withColumn("_key", F.col(f"`{key}`").cast("long"))
     changed = likely(keyed, ["_key"], spans).join(spans, "_key", "left").withColumn(text, cut(F.col(f"`{text}`"), F.col("_spans")))
     # Documents that lose nothing need not move.

@@ -1,3 +1,6 @@
+from mmap import PAGESIZE
+from pathlib import Path
+
 import corpus_pipeline
 from lakemart.llm import memo
 from tests.llm.rows import prose
@@ -32,6 +35,16 @@ def test_pieces_tell_apart_documents_that_share_an_id(spark, tmp_path):
     assert len({x[corpus_pipeline.ROW] for x in pieces}) == 3 and sorted(str(x["doc_id"]) for x in pieces) == ["1", "1", "None"]
 
 
+def test_stages_change_each_text_once(spark, tmp_path):
+    text = "A line that is common to all of the documents\n"
+    docs = spark.createDataFrame([(i, text + prose(7, 80), 1) for i in range(4)], "doc_id long, text string, n_chars long")
+    corpus_pipeline.numbered(docs).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for stage in (corpus_pipeline.drop_common_lines, corpus_pipeline.drop_repeated_passages):
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_workers_free_what_other_operators_keep():
     freed = []
     for name in ("a", "b"):
@@ -41,3 +54,15 @@ def test_workers_free_what_other_operators_keep():
     assert freed == ["b"]
     memo.used_by("other")
     assert freed == ["b", "a"]
+
+
+def test_workers_return_freed_memory():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * PAGESIZE
+
+    held = [b"%d" % i * 20_000 for i in range(1000, 3000)]  # 160 MB in pieces that the C library keeps when they are freed
+    last = held.pop()
+    held.clear()
+    before = resident()
+    memo.used_by("other")
+    assert before - resident() > 100e6 and last
